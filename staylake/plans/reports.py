@@ -33,7 +33,9 @@ from staylake.operators.relational import (
     semi_join_date_window,
 )
 
-ROWS = F.count(F.lit(1))
+def _rows() -> Column:
+    """Row count, NULLs included."""
+    return F.count(F.lit(1))
 
 
 def _scalar(df: DataFrame, expr: Column) -> Column:
@@ -88,10 +90,10 @@ def selected_event_reviews(
 def headline_kpis(dim_listings: DataFrame, fact_reviews: DataFrame) -> DataFrame:
     """Unfiltered listing count, mean price, mean of the (rounded) ratings, and review count."""
     return dim_listings.agg(
-        ROWS.alias("total_listings"),
+        _rows().alias("total_listings"),
         F.avg("price").alias("avg_price"),
         F.avg("review_scores_rating").alias("avg_rating"),
-    ).withColumn("total_reviews", _scalar(fact_reviews, ROWS))
+    ).withColumn("total_reviews", _scalar(fact_reviews, _rows()))
 
 
 def host_flag_shares(dim_hosts: DataFrame) -> DataFrame:
@@ -104,8 +106,8 @@ def host_flag_shares(dim_hosts: DataFrame) -> DataFrame:
 
 def event_review_share(full_moon_reviews: DataFrame, fact_reviews: DataFrame) -> DataFrame:
     """Event reviews, all reviews, and the event percentage (0 with no reviews)."""
-    out = full_moon_reviews.agg(ROWS.alias("event_reviews")).withColumn(
-        "total_reviews", _scalar(fact_reviews, ROWS)
+    out = full_moon_reviews.agg(_rows().alias("event_reviews")).withColumn(
+        "total_reviews", _scalar(fact_reviews, _rows())
     )
     return out.withColumn("event_pct", safe_percent("event_reviews", "total_reviews"))
 
@@ -118,11 +120,11 @@ def room_type_domain(dim_listings: DataFrame) -> DataFrame:
 def selection_summary(selected: DataFrame, sel_reviews: DataFrame, sel_events: DataFrame) -> DataFrame:
     """One row: selected listings, reviews, event reviews and share, mean price and rating."""
     out = selected.agg(
-        ROWS.alias("listings"),
+        _rows().alias("listings"),
         F.avg("price").alias("avg_price"),
         F.avg("review_scores_rating").alias("avg_rating"),
     )
-    out = out.withColumn("reviews", _scalar(sel_reviews, ROWS)).withColumn("event_reviews", _scalar(sel_events, ROWS))
+    out = out.withColumn("reviews", _scalar(sel_reviews, _rows())).withColumn("event_reviews", _scalar(sel_events, _rows()))
     return out.select(
         "listings", "reviews", "event_reviews", safe_percent("event_reviews", "reviews").alias("event_pct"),
         "avg_price", "avg_rating",
@@ -133,8 +135,8 @@ def selection_summary(selected: DataFrame, sel_reviews: DataFrame, sel_events: D
 
 def room_type_mix(selected: DataFrame) -> DataFrame:
     """Count and share of each room type in the selection."""
-    counts = selected.groupBy("room_type").agg(ROWS.alias("listings"))
-    counts = counts.withColumn("selection_size", _scalar(selected, ROWS))
+    counts = selected.groupBy("room_type").agg(_rows().alias("listings"))
+    counts = counts.withColumn("selection_size", _scalar(selected, _rows()))
     return counts.withColumn("share_pct", safe_percent("listings", "selection_size"))
 
 
@@ -145,7 +147,7 @@ def room_type_stats(selected: DataFrame, digits: int = 2) -> DataFrame:
     across tasks).  Doubles are rounded half to even.
     """
     agg = selected.groupBy("room_type").agg(
-        ROWS.alias("listings"),
+        _rows().alias("listings"),
         F.avg("price").alias("avg_price"),
         F.median("price").alias("median_price"),
         F.avg("review_scores_rating").alias("avg_rating"),
@@ -179,7 +181,7 @@ def price_histogram(selected: DataFrame, bins: int = 50, cap: float = 500.0) ->
     width = float(cap) / bins
     priced = selected.where(F.col("price").between(0.0, float(cap)))
     b = F.least(F.floor(F.col("price") / width).cast("int") + 1, F.lit(bins))
-    counts = priced.groupBy(b.alias("bin")).agg(ROWS.alias("listings"))
+    counts = priced.groupBy(b.alias("bin")).agg(_rows().alias("listings"))
     return counts.select(
         "bin",
         ((F.col("bin") - 1) * width).cast("double").alias("bin_low"),
@@ -197,7 +199,7 @@ def price_box_stats(selected: DataFrame, cap: float = 500.0) -> DataFrame:
     """
     priced = filter_outlier_cap(selected, "price", cap).select("room_type", "price")
     q = priced.groupBy("room_type").agg(
-        ROWS.alias("listings"),
+        _rows().alias("listings"),
         F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
     ).select(
         "room_type", "listings",
@@ -222,7 +224,7 @@ def price_box_stats(selected: DataFrame, cap: float = 500.0) -> DataFrame:
 def price_five_number(selected: DataFrame) -> DataFrame:
     """Count, minimum, interpolated quartiles and maximum of the selected prices (no cap)."""
     q = F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = selected.agg(ROWS.alias("listings"), F.min("price").alias("min_price"), q.alias("_q"),
+    out = selected.agg(_rows().alias("listings"), F.min("price").alias("min_price"), q.alias("_q"),
                        F.max("price").alias("max_price"))
     return out.select(
         "listings", "min_price", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
@@ -256,7 +258,7 @@ def price_rating_correlation(selected: DataFrame, cap: float = 500.0) -> DataFra
     eligible = _rated_upto(selected, cap)
     x, y = F.col("price"), F.col("review_scores_rating")
     return eligible.agg(
-        ROWS.alias("pairs"),
+        _rows().alias("pairs"),
         F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)).alias("correlation"),
     ).select("pairs", F.when(F.col("pairs") >= 2, F.col("correlation")).alias("correlation"))
 
@@ -264,7 +266,7 @@ def price_rating_correlation(selected: DataFrame, cap: float = 500.0) -> DataFra
 def superhost_vs_other(selected: DataFrame) -> DataFrame:
     """Selected listings of superhosts against those of other known hosts."""
     return selected.where(F.col("is_superhost").isNotNull()).groupBy("is_superhost").agg(
-        ROWS.alias("listings"),
+        _rows().alias("listings"),
         F.avg("price").alias("avg_price"),
         F.avg("review_scores_rating").alias("avg_rating"),
         F.sum("number_of_reviews").cast("bigint").alias("total_reviews"),
@@ -294,8 +296,8 @@ def mean_minimum_nights(dim_listings: DataFrame) -> DataFrame:
 def sentiment_distribution(reviews: DataFrame) -> DataFrame:
     """Count and share of each non-NULL cleaned label, unknown labels included, largest first."""
     labelled = reviews.where(F.col("sentiment").isNotNull())
-    counts = labelled.groupBy("sentiment").agg(ROWS.alias("reviews"))
-    counts = counts.withColumn("share_pct", safe_percent("reviews", _scalar(labelled, ROWS)))
+    counts = labelled.groupBy("sentiment").agg(_rows().alias("reviews"))
+    counts = counts.withColumn("share_pct", safe_percent("reviews", _scalar(labelled, _rows())))
     return counts.orderBy(F.col("reviews").desc(), "sentiment")
 
 
@@ -318,7 +320,7 @@ def sentiment_kpis(reviews: DataFrame) -> DataFrame:
 
 def monthly_review_volume(reviews: DataFrame) -> DataFrame:
     """Review count per ``yyyy-MM`` month that has reviews."""
-    return reviews.groupBy(month_key("review_date").alias("month")).agg(ROWS.alias("reviews"))
+    return reviews.groupBy(month_key("review_date").alias("month")).agg(_rows().alias("reviews"))
 
 
 def recent_monthly_review_volume(reviews: DataFrame, n: int = 60) -> DataFrame:
@@ -330,7 +332,7 @@ def monthly_sentiment_trend(reviews: DataFrame) -> DataFrame:
     """Per month: reviews, labelled reviews, mean score and percent positive among labelled."""
     s = F.col("sentiment")
     agg = reviews.groupBy(month_key("review_date").alias("month")).agg(
-        ROWS.alias("reviews"),
+        _rows().alias("reviews"),
         F.count(s).alias("labelled"),
         F.avg("sentiment_score").alias("avg_sentiment"),
         F.count_if(s == POSITIVE).alias("_pos"),
@@ -371,17 +373,17 @@ def _mean_or_zero(score: Column, rows: Column) -> Column:
 def full_moon_reviews_by_room_type(full_moon_reviews: DataFrame) -> DataFrame:
     """Event reviews and mean score per room type, over all event-review rows."""
     return full_moon_reviews.groupBy("room_type").agg(
-        ROWS.alias("event_reviews"), F.avg("sentiment_score").alias("avg_sentiment")
+        _rows().alias("event_reviews"), F.avg("sentiment_score").alias("avg_sentiment")
     )
 
 
 def event_vs_overall_sentiment(sel_events: DataFrame, sel_reviews: DataFrame) -> DataFrame:
     """Mean score of selected event reviews beside that of all selected reviews."""
-    ev = sel_events.agg(ROWS.alias("event_reviews"), F.avg("sentiment_score").alias("_avg"))
+    ev = sel_events.agg(_rows().alias("event_reviews"), F.avg("sentiment_score").alias("_avg"))
     ev = ev.select("event_reviews", F.when(F.col("event_reviews") == 0, 0.0).otherwise(F.col("_avg"))
                    .alias("event_avg"))
     overall = _scalar(
-        sel_reviews.agg(ROWS.alias("n"), F.avg("sentiment_score").alias("a")),
+        sel_reviews.agg(_rows().alias("n"), F.avg("sentiment_score").alias("a")),
         F.struct(F.col("n"), F.when(F.col("n") == 0, 0.0).otherwise(F.col("a")).alias("a")),
     )
     return ev.select(
@@ -391,7 +393,7 @@ def event_vs_overall_sentiment(sel_events: DataFrame, sel_reviews: DataFrame) ->
 
 
 def event_reviews_by_room_type(sel_events: DataFrame) -> DataFrame:
-    return sel_events.groupBy("room_type").agg(ROWS.alias("event_reviews"))
+    return sel_events.groupBy("room_type").agg(_rows().alias("event_reviews"))
 
 
 def event_sentiment_distribution(sel_events: DataFrame) -> DataFrame:
@@ -400,7 +402,7 @@ def event_sentiment_distribution(sel_events: DataFrame) -> DataFrame:
 
 def event_reviews_by_year(sel_events: DataFrame) -> DataFrame:
     """Event review count per calendar year of the review date."""
-    return sel_events.groupBy(year_key("review_date").cast("int").alias("year")).agg(ROWS.alias("event_reviews"))
+    return sel_events.groupBy(year_key("review_date").cast("int").alias("year")).agg(_rows().alias("event_reviews"))
 
 
 def latest_event_reviews(sel_events: DataFrame, k: int = 15) -> DataFrame:
