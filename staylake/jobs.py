@@ -274,3 +274,41 @@ def orphan_references(spark, data_dir) -> DataFrame:
 
 def unparsed_price_audit(spark, data_dir) -> DataFrame:
     return Q.unparsed_price_audit(RawTables(spark, data_dir).raw_listings)
+
+
+# -- loading and building ------------------------------------------------------------
+
+def raw_table_row_counts(spark, data_dir) -> DataFrame:
+    from staylake.sources.ingest import table_row_counts
+    from staylake.sources.raw import INPUT_TABLES
+
+    raw = RawTables(spark, data_dir)
+    return table_row_counts({name: raw.table(name) for name in INPUT_TABLES})
+
+
+def raw_table_preview(spark, data_dir, n: int = 3) -> DataFrame:
+    from staylake.operators.relational import table_preview
+
+    return table_preview(RawTables(spark, data_dir).raw_listings, n)
+
+
+def _run_store(spark, label: str):
+    from staylake.sources.store import TableStore, new_run_dir
+
+    return TableStore(spark, new_run_dir(spark, label))
+
+
+def build_bronze_layer(spark, data_dir) -> DataFrame:
+    from staylake.plans.build import build_bronze_layer as build
+
+    raw = RawTables(spark, data_dir)
+    return build(spark, raw.raw_hosts, raw.raw_listings, raw.raw_reviews, raw.full_moon_dates,
+                 _run_store(spark, "bronze"))
+
+
+def build_all_layers(spark, data_dir) -> DataFrame:
+    from staylake.plans.build import build_all_layers as build
+
+    raw = RawTables(spark, data_dir)
+    return build(spark, raw.raw_hosts, raw.raw_listings, raw.raw_reviews, raw.full_moon_dates,
+                 _run_store(spark, "layers"))

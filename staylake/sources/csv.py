@@ -28,6 +28,8 @@ def _reader(spark: SparkSession, schema, mode: str, sep: str = ","):
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
 
 
@@ -58,6 +60,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
         .option("dateFormat", CSV_DATE_FORMAT)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
