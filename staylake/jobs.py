@@ -312,3 +312,83 @@ def build_all_layers(spark, data_dir) -> DataFrame:
     raw = RawTables(spark, data_dir)
     return build(spark, raw.raw_hosts, raw.raw_listings, raw.raw_reviews, raw.full_moon_dates,
                  _run_store(spark, "layers"))
+
+
+# -- review exports ----------------------------------------------------------------
+
+def land_review_exports_tolerant(spark, data_dir) -> DataFrame:
+    """Parse the export records, skip malformed ones, land the rows as a raw reviews table."""
+    from staylake.operators.exports import parse_review_exports
+
+    store = _run_store(spark, "export-reviews")
+    store.replace("raw_export_reviews", parse_review_exports(RawTables(spark, data_dir).review_exports))
+    return store.read("raw_export_reviews")
+
+
+def quarantine_review_exports(spark, data_dir) -> DataFrame:
+    """Write malformed export records, with file, position and reason, to a quarantine table."""
+    from staylake.operators.exports import quarantine_records
+
+    store = _run_store(spark, "export-quarantine")
+    store.replace("quarantined_records", quarantine_records(RawTables(spark, data_dir).review_exports))
+    return store.read("quarantined_records")
+
+
+def load_review_exports(spark, data_dir, store=None, files_per_batch: int | None = None):
+    """Load the export files, in ascending file order, into a store's clean review table.
+
+    With ``files_per_batch`` the files are loaded that many at a time (each
+    batch a separate append); the result is the same as one batch.
+    """
+    from staylake.operators.exports import append_review_exports
+
+    store = store or _run_store(spark, "export-load")
+    exports = RawTables(spark, data_dir).review_exports
+    if files_per_batch is None:
+        append_review_exports(exports, store)
+        return store
+    files = [r.export_file for r in exports.select("export_file").distinct().orderBy("export_file").collect()]
+    for i in range(0, len(files), files_per_batch):
+        append_review_exports(exports.where(F.col("export_file").isin(files[i:i + files_per_batch])), store)
+    return store
+
+
+def append_review_exports_incremental(spark, data_dir) -> DataFrame:
+    from staylake.operators.exports import stored_clean_reviews
+
+    return stored_clean_reviews(load_review_exports(spark, data_dir))
+
+
+def late_review_records(spark, data_dir) -> DataFrame:
+    from staylake.operators.exports import late_records, stored_clean_reviews
+
+    return late_records(stored_clean_reviews(load_review_exports(spark, data_dir)))
+
+
+def daily_review_counts(spark, data_dir) -> DataFrame:
+    """Per-day on-time review counts over the loaded export rows (the batch form of the stream)."""
+    from staylake.operators.exports import daily_review_counts as counts, stored_clean_reviews
+
+    return counts(stored_clean_reviews(load_review_exports(spark, data_dir)))
+
+
+# -- listing changes ---------------------------------------------------------------
+
+def upsert_listings_from_changes(spark, data_dir) -> DataFrame:
+    """Merge the change feed into the listings and store the result as the new listings table."""
+    from staylake.operators.changes import merge_listing_changes
+
+    raw = RawTables(spark, data_dir)
+    store = _run_store(spark, "listings-merge")
+    store.replace("listings", merge_listing_changes(raw.raw_listings, raw.listing_changes))
+    return store.read("listings")
+
+
+def listing_version_history(spark, data_dir) -> DataFrame:
+    """Write every listing version with its validity interval to a history table."""
+    from staylake.operators.changes import listing_versions
+
+    raw = RawTables(spark, data_dir)
+    store = _run_store(spark, "listing-history")
+    store.replace("listing_history", listing_versions(raw.raw_listings, raw.listing_changes))
+    return store.read("listing_history")

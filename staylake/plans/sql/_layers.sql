@@ -98,4 +98,58 @@ selected_events AS (
 ),
 event_days AS (
   SELECT DISTINCT CAST(full_moon_date + k AS DATE) AS event_day FROM calendar, (VALUES (0), (1)) AS t(k)
+),
+export_fields AS (
+  SELECT export_file, record_no, record,
+         regexp_full_match(record, '(?s)("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*)') AS shaped,
+         [regexp_extract(record, '(?s)^("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*)$', 1),
+          regexp_extract(record, '(?s)^("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*)$', 2),
+          regexp_extract(record, '(?s)^("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*)$', 3),
+          regexp_extract(record, '(?s)^("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*)$', 4),
+          regexp_extract(record, '(?s)^("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*)$', 5)] AS raw_fields
+  FROM review_exports WHERE record_no > 0
+),
+export_unquoted AS (
+  SELECT export_file, record_no, record, shaped,
+         [CASE WHEN f = '' THEN NULL WHEN starts_with(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"')
+               ELSE f END FOR f IN raw_fields] AS f
+  FROM export_fields
+),
+export_classified AS (
+  SELECT export_file, record_no, record,
+         CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS listing_id,
+         CASE WHEN regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(f[2], '%Y-%m-%d') AS DATE)
+         END AS date,
+         f[3] AS reviewer_name, f[4] AS comments, f[5] AS sentiment,
+         CASE WHEN NOT shaped THEN 'not 5 well-quoted fields'
+              WHEN f[1] IS NOT NULL AND NOT (regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL)
+                THEN 'listing_id is not a 64-bit integer'
+              WHEN f[2] IS NOT NULL AND NOT (regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                             AND try_strptime(f[2], '%Y-%m-%d') IS NOT NULL)
+                THEN 'date is not a yyyy-MM-dd calendar date'
+         END AS reason
+  FROM export_unquoted
+),
+export_clean AS (
+  SELECT export_file, record_no, listing_id, review_date, reviewer_name, review_text, sentiment,
+         CAST(CASE sentiment WHEN 'positive' THEN 1 WHEN 'neutral' THEN 0 WHEN 'negative' THEN -1 END AS INTEGER)
+           AS sentiment_score,
+         record
+  FROM (
+    SELECT export_file, record_no, listing_id, date AS review_date, reviewer_name, comments AS review_text,
+           lower(regexp_replace(sentiment, '^\p{Zs}+|\p{Zs}+$', '', 'g')) AS sentiment, record
+    FROM export_classified
+    WHERE reason IS NULL AND date IS NOT NULL AND regexp_matches(comments, '\P{Zs}')
+  )
+),
+export_loaded AS (
+  SELECT export_file, record_no, listing_id, review_date, reviewer_name, review_text, sentiment, sentiment_score
+  FROM (SELECT *, row_number() OVER (PARTITION BY record ORDER BY export_file, record_no) AS occurrence
+        FROM export_clean)
+  WHERE occurrence = 1
+),
+export_lateness AS (
+  SELECT *, CAST(strptime(regexp_extract(export_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '%Y-%m-%d') AS DATE)
+           AS export_date
+  FROM export_loaded
 )

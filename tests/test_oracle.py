@@ -61,11 +61,25 @@ JOBS = {
     "room_type_violations": jobs.room_type_violations,
     "orphan_references": jobs.orphan_references,
     "unparsed_price_audit": jobs.unparsed_price_audit,
+    "land_review_exports_tolerant": jobs.land_review_exports_tolerant,
+    "quarantine_review_exports": jobs.quarantine_review_exports,
+    "append_review_exports_incremental": jobs.append_review_exports_incremental,
+    "late_review_records": jobs.late_review_records,
+    "stream_daily_review_counts": jobs.daily_review_counts,
+    "upsert_listings_from_changes": jobs.upsert_listings_from_changes,
+    "listing_version_history": jobs.listing_version_history,
+    "raw_table_row_counts": jobs.raw_table_row_counts,
+    "build_bronze_layer": jobs.build_bronze_layer,
+    "build_all_layers": jobs.build_all_layers,
 }
+# Statements whose job is a stream; they are compared with the stream in the staging tests.
+STREAM_ONLY = {"stream_event_review_counts", "stream_review_exports_to_silver"}
+# Statements of loaders whose input files are written from the tables first; compared in the staging tests.
+STAGED = {"ingest_raw_sources", "land_hosts_csv_strict", "land_listings_csv_strict", "load_event_calendar"}
 
 
 def test_every_sql_file_has_a_job():
-    assert set(oracle.names()) - set(JOBS) <= set(), set(oracle.names()) - set(JOBS)
+    assert set(oracle.names()) - set(JOBS) - STREAM_ONLY - STAGED == set()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
