@@ -392,3 +392,58 @@ def listing_version_history(spark, data_dir) -> DataFrame:
     store = _run_store(spark, "listing-history")
     store.replace("listing_history", listing_versions(raw.raw_listings, raw.listing_changes))
     return store.read("listing_history")
+
+
+# -- approximate aggregates ------------------------------------------------------------
+
+def approx_price_quantiles(spark, data_dir) -> DataFrame:
+    from staylake.operators.sketches import approx_quantiles
+
+    return approx_quantiles(build_layers(spark, data_dir).dim_listings, "price")
+
+
+def approx_room_type_price_quantiles(spark, data_dir) -> DataFrame:
+    from staylake.operators.sketches import approx_group_quartiles
+
+    q = approx_group_quartiles(build_layers(spark, data_dir).dim_listings, "room_type", "price")
+    return q.select("room_type", F.col("n").alias("listings"), "q1", "median", "q3")
+
+
+def approx_distinct_reviewers(spark, data_dir) -> DataFrame:
+    from staylake.operators.sketches import approx_distinct_per_key
+
+    d = approx_distinct_per_key(build_layers(spark, data_dir).fact_reviews, "listing_id", "reviewer_name")
+    return d.select("listing_id", F.col("rows").alias("reviews"), F.col("distinct_estimate").alias("distinct_reviewers"))
+
+
+def approx_heavy_listings(spark, data_dir) -> DataFrame:
+    from staylake.operators.sketches import heavy_hitters
+
+    h = heavy_hitters(build_layers(spark, data_dir).silver_reviews, "listing_id", min_share=0.01)
+    return h.select("listing_id", F.col("rows").alias("reviews_estimate"))
+
+
+# -- learned models ------------------------------------------------------------------------
+
+def sentiment_label_model(spark, data_dir) -> DataFrame:
+    from staylake.plans.models import sentiment_label_model as model
+
+    return model(build_layers(spark, data_dir).silver_reviews)
+
+
+def review_label_imputation(spark, data_dir) -> DataFrame:
+    from staylake.plans.models import review_label_imputation as impute
+
+    return impute(build_layers(spark, data_dir).silver_reviews)
+
+
+def listing_price_model(spark, data_dir) -> DataFrame:
+    from staylake.plans.models import listing_price_model as model
+
+    return model(build_layers(spark, data_dir).dim_listings)
+
+
+def listing_segments_kmeans(spark, data_dir) -> DataFrame:
+    from staylake.plans.models import listing_segments
+
+    return listing_segments(build_layers(spark, data_dir).dim_listings)
