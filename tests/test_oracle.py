@@ -73,7 +73,7 @@ JOBS = {
     "build_all_layers": jobs.build_all_layers,
 }
 # Statements whose job is a stream; they are compared with the stream in the staging tests.
-STREAM_ONLY = {"stream_event_review_counts", "stream_review_exports_to_silver"}
+STREAM_ONLY = {"stream_event_review_counts", "stream_review_exports_to_silver", "stream_listing_changes_upsert"}
 # Statements of loaders whose input files are written from the tables first; compared in the staging tests.
 STAGED = {"ingest_raw_sources", "land_hosts_csv_strict", "land_listings_csv_strict", "load_event_calendar"}
 
