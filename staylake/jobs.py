@@ -10,6 +10,8 @@ under the session's shared scratch folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +29,36 @@ def build_layers(spark: SparkSession, data_dir: str) -> L.Layers:
 
 
 class Selection:
-    """The default report selection and the review tables it carries over to."""
+    """The report selection and the review tables it carries over to, each built on first use.
+
+    Review reports need only the ids of selected listings.  The listing
+    dimension has exactly the rows, prices and room types of the silver
+    listings (its joins add columns, never rows), so the ids are selected
+    from silver listings directly, which spares those reports the pass over
+    all reviews that the dimension's review rollup would cost.
+    """
 
     def __init__(self, layers: L.Layers, room_types=(), price_range=None):
         self.layers = layers
-        self.listings = R.selected_listings(layers.dim_listings, room_types, price_range)
-        self.reviews = R.selected_reviews(layers.fact_reviews, self.listings, room_types)
-        self.events = R.selected_event_reviews(layers.full_moon_reviews, self.listings, room_types)
+        self.room_types = room_types
+        self.price_range = price_range
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        return R.selected_listings(self.layers.dim_listings, self.room_types, self.price_range)
+
+    @cached_property
+    def listing_ids(self) -> DataFrame:
+        return R.selected_listings(self.layers.silver_listings, self.room_types, self.price_range).select(
+            "listing_id")
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return R.selected_reviews(self.layers.fact_reviews, self.listing_ids, self.room_types)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return R.selected_event_reviews(self.layers.full_moon_reviews, self.listing_ids, self.room_types)
 
 
 def default_selection(spark: SparkSession, data_dir: str) -> Selection:

@@ -62,6 +62,37 @@ def filter_outlier_cap(df: DataFrame, col: str, cap: float = 500.0) -> DataFrame
     return df.where(F.col(col) <= cap)
 
 
+# Largest dimension side (rows) that joins broadcast after a size check.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+# Size checks already made in this process: (application, plan hash, bound) -> [(plan, is small)].
+_SIZE_CHECKS: dict[tuple[str, int, int], list[tuple[DataFrame, bool]]] = {}
+
+
+def _is_small(df: DataFrame, max_rows: int) -> bool:
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    for seen, small in _SIZE_CHECKS.get(key, []):
+        if seen.sameSemantics(df):
+            return small
+    small = df.limit(max_rows + 1).count() <= max_rows
+    _SIZE_CHECKS.setdefault(key, []).append((df, small))
+    return small
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows (each task stops at the
+    limit), so its cost is bounded whatever the table size, and it runs once
+    per session for a given plan.  Beyond the bound the DataFrame is returned
+    unmarked and Spark plans a shuffle join.  Spark's own choice estimates
+    size from compressed file bytes, which can make a large text-heavy fact
+    side look small enough to broadcast.
+    """
+    return F.broadcast(df) if _is_small(df, max_rows) else df
+
+
 def join_left_lookup(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left equi-join adding dimension attributes; unmatched rows get NULLs."""
     return df.join(dim, key, "left")

@@ -7,7 +7,7 @@ fact_reviews, full_moon_reviews -> dim_hosts).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from staylake.functions.columns import (
     score_to_rating,
     threshold_flag,
 )
-from staylake.operators.relational import join_date_window
+from staylake.operators.relational import broadcast_if_small, join_date_window
 from staylake.operators.rollups import host_listing_rollup, listing_review_rollup
 
 ANONYMOUS = "Anonymous"
@@ -119,7 +119,7 @@ def _host_lookup(silver_hosts_df: DataFrame) -> DataFrame:
 
 def listings_with_hosts(silver_listings_df: DataFrame, silver_hosts_df: DataFrame) -> DataFrame:
     """Silver listings with the host's name and flag; NULL when the host is unknown."""
-    return silver_listings_df.join(_host_lookup(silver_hosts_df), "host_id", "left")
+    return silver_listings_df.join(broadcast_if_small(_host_lookup(silver_hosts_df)), "host_id", "left")
 
 
 def dim_listings(silver_listings_df: DataFrame, silver_hosts_df: DataFrame, silver_reviews_df: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def fact_reviews(silver_reviews_df: DataFrame, silver_listings_df: DataFrame, si
     listings = listings_with_hosts(
         silver_listings_df.select("listing_id", "listing_name", "room_type", "price", "host_id"), silver_hosts_df
     ).drop("host_id")
-    return silver_reviews_df.join(listings, "listing_id", "inner").select(*FACT_COLUMNS)
+    return silver_reviews_df.join(broadcast_if_small(listings), "listing_id", "inner").select(*FACT_COLUMNS)
 
 
 def full_moon_reviews(
@@ -185,38 +185,74 @@ def full_moon_reviews(
     calendar = silver_full_moon_dates_df.select("full_moon_date")
     events = join_date_window(silver_reviews_df, calendar, "review_date", "full_moon_date", before, after)
     listings = silver_listings_df.select("listing_id", "listing_name", "room_type", "price")
-    return events.join(listings, "listing_id", "inner").select(
+    return events.join(broadcast_if_small(listings), "listing_id", "inner").select(
         *REVIEW_COLUMNS, "listing_name", "room_type", "price", "full_moon_date",
         F.lit(True).alias("is_full_moon_review"),
     )
 
 
-@dataclass
 class Layers:
-    """All twelve models built lazily from the four raw inputs."""
-
-    bronze_hosts: DataFrame
-    bronze_listings: DataFrame
-    bronze_reviews: DataFrame
-    bronze_full_moon_dates: DataFrame
-    silver_hosts: DataFrame
-    silver_listings: DataFrame
-    silver_reviews: DataFrame
-    silver_full_moon_dates: DataFrame
-    dim_listings: DataFrame
-    dim_hosts: DataFrame
-    fact_reviews: DataFrame
-    full_moon_reviews: DataFrame
+    """All twelve models over the four raw inputs, each built on first use.
+
+    Building a DataFrame costs an analysis round trip, so a report that needs
+    only silver reviews never constructs the gold plans.
+    """
+
+    def __init__(self, raw_hosts: DataFrame, raw_listings: DataFrame, raw_reviews: DataFrame, calendar: DataFrame):
+        self._raw = (raw_hosts, raw_listings, raw_reviews, calendar)
 
     @classmethod
     def from_raw(cls, raw_hosts: DataFrame, raw_listings: DataFrame, raw_reviews: DataFrame,
                  calendar: DataFrame) -> Layers:
-        bh, bl, br, bc = bronze_hosts(raw_hosts), bronze_listings(raw_listings), bronze_reviews(raw_reviews), \
-            bronze_full_moon_dates(calendar)
-        sh, sl, sr, sc = silver_hosts(bh), silver_listings(bl), silver_reviews(br), silver_full_moon_dates(bc)
-        dl = dim_listings(sl, sh, sr)
-        return cls(bh, bl, br, bc, sh, sl, sr, sc, dl, dim_hosts(sh, dl), fact_reviews(sr, sl, sh),
-                   full_moon_reviews(sr, sc, sl))
+        return cls(raw_hosts, raw_listings, raw_reviews, calendar)
+
+    @cached_property
+    def bronze_hosts(self) -> DataFrame:
+        return bronze_hosts(self._raw[0])
+
+    @cached_property
+    def bronze_listings(self) -> DataFrame:
+        return bronze_listings(self._raw[1])
+
+    @cached_property
+    def bronze_reviews(self) -> DataFrame:
+        return bronze_reviews(self._raw[2])
+
+    @cached_property
+    def bronze_full_moon_dates(self) -> DataFrame:
+        return bronze_full_moon_dates(self._raw[3])
+
+    @cached_property
+    def silver_hosts(self) -> DataFrame:
+        return silver_hosts(self.bronze_hosts)
+
+    @cached_property
+    def silver_listings(self) -> DataFrame:
+        return silver_listings(self.bronze_listings)
+
+    @cached_property
+    def silver_reviews(self) -> DataFrame:
+        return silver_reviews(self.bronze_reviews)
+
+    @cached_property
+    def silver_full_moon_dates(self) -> DataFrame:
+        return silver_full_moon_dates(self.bronze_full_moon_dates)
+
+    @cached_property
+    def dim_listings(self) -> DataFrame:
+        return dim_listings(self.silver_listings, self.silver_hosts, self.silver_reviews)
+
+    @cached_property
+    def dim_hosts(self) -> DataFrame:
+        return dim_hosts(self.silver_hosts, self.dim_listings)
+
+    @cached_property
+    def fact_reviews(self) -> DataFrame:
+        return fact_reviews(self.silver_reviews, self.silver_listings, self.silver_hosts)
+
+    @cached_property
+    def full_moon_reviews(self) -> DataFrame:
+        return full_moon_reviews(self.silver_reviews, self.silver_full_moon_dates, self.silver_listings)
 
 
 TABLE_ORDER = [

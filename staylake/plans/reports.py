@@ -23,6 +23,7 @@ from staylake.functions.columns import (
     year_key,
 )
 from staylake.operators.relational import (
+    broadcast_if_small,
     event_window_days,
     filter_optional_in,
     filter_outlier_cap,
@@ -75,14 +76,16 @@ def selected_listings(
 
 def selected_reviews(fact_reviews: DataFrame, selected: DataFrame, room_types: Sequence[str] = ()) -> DataFrame:
     """Review facts of selected listings, each fact row once, filtered on their own room type too."""
-    return filter_optional_in(join_semi_selection(fact_reviews, selected, "listing_id"), "room_type", room_types)
+    keys = broadcast_if_small(selected.select("listing_id"))
+    return filter_optional_in(join_semi_selection(fact_reviews, keys, "listing_id"), "room_type", room_types)
 
 
 def selected_event_reviews(
     full_moon_reviews: DataFrame, selected: DataFrame, room_types: Sequence[str] = ()
 ) -> DataFrame:
     """Event-review facts of selected listings, each event-review row once."""
-    return filter_optional_in(join_semi_selection(full_moon_reviews, selected, "listing_id"), "room_type", room_types)
+    keys = broadcast_if_small(selected.select("listing_id"))
+    return filter_optional_in(join_semi_selection(full_moon_reviews, keys, "listing_id"), "room_type", room_types)
 
 
 # -- headline figures --------------------------------------------------------
