@@ -472,3 +472,19 @@ def listing_segments_kmeans(spark, data_dir) -> DataFrame:
     from staylake.plans.models import listing_segments
 
     return listing_segments(build_layers(spark, data_dir).dim_listings)
+
+
+# -- feed and segment monitoring ---------------------------------------------------------
+
+def review_export_daily_quality(spark, data_dir) -> DataFrame:
+    """Per export day: records received, malformed, dropped, re-exported copies, loaded and late rows."""
+    from staylake.operators.exports import export_quality_by_day
+
+    return export_quality_by_day(RawTables(spark, data_dir).review_exports)
+
+
+def listing_segment_profiles(spark, data_dir) -> DataFrame:
+    """Size and mean figures of each k-means market segment."""
+    from staylake.plans.models import listing_segments, segment_profiles
+
+    return segment_profiles(listing_segments(build_layers(spark, data_dir).dim_listings))

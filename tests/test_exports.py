@@ -103,3 +103,14 @@ def test_stream_with_restart_equals_batch(spark):
     assert store.read("quarantined_records").count() == 6
     counts = run_daily_counts_stream(spark, store, f"{root}/cp-counts")
     assert sorted(counts.collect()) == sorted(daily_review_counts(streamed).collect())
+
+
+def test_daily_quality_accounts_for_every_record(spark):
+    from staylake.operators.exports import export_quality_by_day
+
+    files = {"exports/2022-01-01/r-0000.csv": ["1,2021-12-30,Ann,good,positive", "bad", "3,,Cy,x,positive"],
+             "exports/2022-01-02/r-0000.csv": ["1,2021-12-30,Ann,good,positive", "4,2021-10-01,Di,ok,neutral"]}
+    rows = {r.export_date.isoformat(): r for r in export_quality_by_day(_exports(spark, files)).collect()}
+    a, b = rows["2022-01-01"], rows["2022-01-02"]
+    assert (a.records, a.malformed, a.dropped, a.repeats, a.loaded, a.late) == (3, 1, 1, 0, 1, 0)
+    assert (b.records, b.malformed, b.dropped, b.repeats, b.loaded, b.late) == (2, 0, 0, 1, 1, 1)
