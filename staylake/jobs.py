@@ -67,36 +67,51 @@ def default_selection(spark: SparkSession, data_dir: str) -> Selection:
 
 # -- layers ----------------------------------------------------------------------
 
+def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as table ``name`` in a fresh run folder and return the stored table."""
+    store = _run_store(spark, name)
+    store.replace(name, df)
+    return store.read(name)
+
+
 def silver_hosts(spark, data_dir) -> DataFrame:
-    return build_layers(spark, data_dir).silver_hosts
+    """Write and return silver_hosts."""
+    return _written(spark, "silver_hosts", build_layers(spark, data_dir).silver_hosts)
 
 
 def silver_listings(spark, data_dir) -> DataFrame:
-    return build_layers(spark, data_dir).silver_listings
+    """Write and return silver_listings."""
+    return _written(spark, "silver_listings", build_layers(spark, data_dir).silver_listings)
 
 
 def silver_reviews(spark, data_dir) -> DataFrame:
-    return build_layers(spark, data_dir).silver_reviews
+    """Write and return silver_reviews."""
+    return _written(spark, "silver_reviews", build_layers(spark, data_dir).silver_reviews)
 
 
 def silver_event_windows(spark, data_dir) -> DataFrame:
-    return build_layers(spark, data_dir).silver_full_moon_dates
+    """Write and return silver_full_moon_dates (each event date with its two-day window)."""
+    return _written(spark, "silver_full_moon_dates", build_layers(spark, data_dir).silver_full_moon_dates)
 
 
 def dim_listings(spark, data_dir) -> DataFrame:
-    return build_layers(spark, data_dir).dim_listings
+    """Write and return dim_listings."""
+    return _written(spark, "dim_listings", build_layers(spark, data_dir).dim_listings)
 
 
 def dim_hosts(spark, data_dir) -> DataFrame:
-    return build_layers(spark, data_dir).dim_hosts
+    """Write and return dim_hosts."""
+    return _written(spark, "dim_hosts", build_layers(spark, data_dir).dim_hosts)
 
 
 def fact_reviews(spark, data_dir) -> DataFrame:
-    return build_layers(spark, data_dir).fact_reviews
+    """Write and return fact_reviews."""
+    return _written(spark, "fact_reviews", build_layers(spark, data_dir).fact_reviews)
 
 
 def full_moon_reviews(spark, data_dir) -> DataFrame:
-    return build_layers(spark, data_dir).full_moon_reviews
+    """Write and return full_moon_reviews."""
+    return _written(spark, "full_moon_reviews", build_layers(spark, data_dir).full_moon_reviews)
 
 
 def listing_review_rollup(spark, data_dir) -> DataFrame:

@@ -56,3 +56,10 @@ def build_all_layers(spark: SparkSession, raw_hosts: DataFrame, raw_listings: Da
 def stored_layers(store: TableStore) -> dict[str, DataFrame]:
     """The twelve tables as last written to ``store``."""
     return {name: store.read(name) for name in L.TABLE_ORDER}
+
+
+def stored_quality_report(store: TableStore) -> DataFrame:
+    """The 33 declared checks over the tables as last written by :func:`build_all_layers`."""
+    from staylake.plans.quality import quality_report
+
+    return quality_report(stored_layers(store))
