@@ -139,7 +139,8 @@ def selection_summary(selected: DataFrame, sel_reviews: DataFrame, sel_events: D
 def room_type_mix(selected: DataFrame) -> DataFrame:
     """Count and share of each room type in the selection."""
     counts = selected.groupBy("room_type").agg(_rows().alias("listings"))
-    counts = counts.withColumn("selection_size", _scalar(selected, _rows()))
+    # The total is summed from the grouped counts, so Spark reuses their shuffle instead of rescanning.
+    counts = counts.withColumn("selection_size", _scalar(counts, F.sum("listings")).cast("bigint"))
     return counts.withColumn("share_pct", safe_percent("listings", "selection_size"))
 
 
@@ -197,8 +198,10 @@ def price_box_stats(selected: DataFrame, cap: float = 500.0) -> DataFrame:
     """Per room type, over prices up to ``cap``: quartiles, whiskers at 1.5 IQR, outlier count.
 
     Quartiles interpolate linearly between order statistics.  The per-type
-    quartiles (one row per room type) are joined back to the rows to find the
-    whiskers in a second aggregation.
+    quartiles (one row per room type) are joined back to the rows once; no
+    price lies between a fence and its whisker, so a price is an outlier
+    exactly when it lies outside the fences, and whiskers and outliers come
+    from the same aggregation.
     """
     priced = filter_outlier_cap(selected, "price", cap).select("room_type", "price")
     q = priced.groupBy("room_type").agg(
@@ -209,17 +212,14 @@ def price_box_stats(selected: DataFrame, cap: float = 500.0) -> DataFrame:
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
     )
     iqr = F.col("q3") - F.col("q1")
-    q = q.withColumn("_lo_fence", F.col("q1") - 1.5 * iqr).withColumn("_hi_fence", F.col("q3") + 1.5 * iqr)
-    p = F.col("price")
-    whiskers = priced.join(q.select("room_type", "_lo_fence", "_hi_fence"), "room_type").groupBy("room_type").agg(
-        F.min(F.when(p >= F.col("_lo_fence"), p)).alias("lower_whisker"),
-        F.max(F.when(p <= F.col("_hi_fence"), p)).alias("upper_whisker"),
+    fences = q.select("room_type", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
+    p, lo, hi = F.col("price"), F.col("_lo"), F.col("_hi")
+    whiskers = priced.join(broadcast_if_small(fences), "room_type").groupBy("room_type").agg(
+        F.min(F.when(p >= lo, p)).alias("lower_whisker"),
+        F.max(F.when(p <= hi, p)).alias("upper_whisker"),
+        F.count_if((p < lo) | (p > hi)).alias("outliers"),
     )
-    both = q.join(whiskers, "room_type")
-    outliers = priced.join(both.select("room_type", "lower_whisker", "upper_whisker"), "room_type").groupBy(
-        "room_type"
-    ).agg(F.count_if((p < F.col("lower_whisker")) | (p > F.col("upper_whisker"))).alias("outliers"))
-    return both.join(outliers, "room_type").select(
+    return q.join(whiskers, "room_type").select(
         "room_type", "listings", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"
     )
 
@@ -300,7 +300,8 @@ def sentiment_distribution(reviews: DataFrame) -> DataFrame:
     """Count and share of each non-NULL cleaned label, unknown labels included, largest first."""
     labelled = reviews.where(F.col("sentiment").isNotNull())
     counts = labelled.groupBy("sentiment").agg(_rows().alias("reviews"))
-    counts = counts.withColumn("share_pct", safe_percent("reviews", _scalar(labelled, _rows())))
+    # The total is summed from the grouped counts, so Spark reuses their shuffle instead of rescanning.
+    counts = counts.withColumn("share_pct", safe_percent("reviews", _scalar(counts, F.sum("reviews"))))
     return counts.orderBy(F.col("reviews").desc(), "sentiment")
 
 
