@@ -8,11 +8,6 @@ from staylake import jobs
 from staylake.operators.sketches import heavy_hitters
 
 
-def _ranks(values):
-    values = sorted(values)
-    return values
-
-
 def test_price_quantiles_rank_error(spark, sf001):
     prices = sorted(r.price for r in jobs.dim_listings(spark, sf001).where("price is not null").collect())
     n = len(prices)
