@@ -33,6 +33,17 @@ def shared_work_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The SparkContext's checkpoint folder; when none is set, one under the shared scratch folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = f"{shared_work_dir(spark)}/staylake/checkpoints"
+    sc.setCheckpointDir(path)
+    return path
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared scratch folder for one job run."""
     return f"{shared_work_dir(spark)}/staylake/{label}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
