@@ -217,7 +217,7 @@ def price_rating_correlation(spark, data_dir) -> DataFrame:
 
 def selection_summary(spark, data_dir) -> DataFrame:
     s = default_selection(spark, data_dir)
-    return R.selection_summary(s.listings, s.reviews, s.events)
+    return R.selection_summary(s.listings, s.reviews, s.layers.bronze_full_moon_dates)
 
 
 def superhost_vs_other(spark, data_dir) -> DataFrame:
@@ -254,7 +254,7 @@ def latest_reviews(spark, data_dir) -> DataFrame:
 
 def event_vs_overall_sentiment(spark, data_dir) -> DataFrame:
     s = default_selection(spark, data_dir)
-    return R.event_vs_overall_sentiment(s.events, s.reviews)
+    return R.event_vs_overall_sentiment(s.reviews, s.layers.bronze_full_moon_dates)
 
 
 def event_reviews_by_room_type(spark, data_dir) -> DataFrame:

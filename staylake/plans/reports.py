@@ -120,14 +120,32 @@ def room_type_domain(dim_listings: DataFrame) -> DataFrame:
     return dim_listings.select("room_type").where(F.col("room_type").isNotNull()).distinct().orderBy("room_type")
 
 
-def selection_summary(selected: DataFrame, sel_reviews: DataFrame, sel_events: DataFrame) -> DataFrame:
+def with_event_count(reviews: DataFrame, calendar: DataFrame, before: int = 0, after: int = 1,
+                     out: str = "event_windows") -> DataFrame:
+    """Add how many event windows contain each review's date (0 for none).
+
+    The selected event reviews are exactly the selected reviews repeated once
+    per window holding their date, so event figures can be computed from the
+    reviews in the same pass, weighted by this count, instead of from a
+    second scan of the event facts.
+    """
+    per_day = event_window_days(calendar, "full_moon_date", before, after, "_day").groupBy("_day").agg(
+        _rows().alias("_n"))
+    joined = reviews.join(broadcast_if_small(per_day), F.col("review_date") == F.col("_day"), "left")
+    return joined.withColumn(out, F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")).drop("_day", "_n")
+
+
+def selection_summary(selected: DataFrame, sel_reviews: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row: selected listings, reviews, event reviews and share, mean price and rating."""
     out = selected.agg(
         _rows().alias("listings"),
         F.avg("price").alias("avg_price"),
         F.avg("review_scores_rating").alias("avg_rating"),
     )
-    out = out.withColumn("reviews", _scalar(sel_reviews, _rows())).withColumn("event_reviews", _scalar(sel_events, _rows()))
+    counts = with_event_count(sel_reviews, calendar).agg(
+        _rows().alias("reviews"), F.coalesce(F.sum("event_windows"), F.lit(0)).cast("bigint").alias("event_reviews"))
+    both = _scalar(counts, F.struct("reviews", "event_reviews"))
+    out = out.withColumn("reviews", both.getField("reviews")).withColumn("event_reviews", both.getField("event_reviews"))
     return out.select(
         "listings", "reviews", "event_reviews", safe_percent("event_reviews", "reviews").alias("event_pct"),
         "avg_price", "avg_rating",
@@ -381,19 +399,25 @@ def full_moon_reviews_by_room_type(full_moon_reviews: DataFrame) -> DataFrame:
     )
 
 
-def event_vs_overall_sentiment(sel_events: DataFrame, sel_reviews: DataFrame) -> DataFrame:
-    """Mean score of selected event reviews beside that of all selected reviews."""
-    ev = sel_events.agg(_rows().alias("event_reviews"), F.avg("sentiment_score").alias("_avg"))
-    ev = ev.select("event_reviews", F.when(F.col("event_reviews") == 0, 0.0).otherwise(F.col("_avg"))
-                   .alias("event_avg"))
-    overall = _scalar(
-        sel_reviews.agg(_rows().alias("n"), F.avg("sentiment_score").alias("a")),
-        F.struct(F.col("n"), F.when(F.col("n") == 0, 0.0).otherwise(F.col("a")).alias("a")),
-    )
-    return ev.select(
-        "event_reviews", "event_avg",
-        overall.getField("n").alias("reviews"), overall.getField("a").alias("overall_avg"),
+def event_vs_overall_sentiment(sel_reviews: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Mean score of selected event reviews beside that of all selected reviews, in one pass.
+
+    Event rows are the selected reviews weighted by the number of windows
+    holding their date.  Each mean is 0 when its input has no rows and NULL
+    when all its scores are NULL.
+    """
+    s, w = F.col("sentiment_score"), F.col("event_windows")
+    agg = with_event_count(sel_reviews, calendar).agg(
+        F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("event_reviews"),
+        F.sum(F.when(s.isNotNull(), w * s)).alias("_event_sum"),
+        F.sum(F.when(s.isNotNull(), w)).alias("_event_scored"),
+        _rows().alias("reviews"),
+        F.avg(s).alias("_avg"),
     )
+    event_avg = F.when(F.col("event_reviews") == 0, F.lit(0.0)).otherwise(
+        F.try_divide(F.col("_event_sum").cast("double"), F.when(F.col("_event_scored") > 0, F.col("_event_scored"))))
+    overall = F.when(F.col("reviews") == 0, F.lit(0.0)).otherwise(F.col("_avg"))
+    return agg.select("event_reviews", event_avg.alias("event_avg"), "reviews", overall.alias("overall_avg"))
 
 
 def event_reviews_by_room_type(sel_events: DataFrame) -> DataFrame:

@@ -64,13 +64,13 @@ def test_default_selection(gold):
     assert sel.reviews.count() == 4 and sel.events.count() == 2
     k = R.sentiment_kpis(sel.reviews).first()
     assert k.labelled == 3 and k.positive_pct == pytest.approx(200 / 3) and k.neutral_pct == pytest.approx(100 / 3)
-    e = R.event_vs_overall_sentiment(sel.events, sel.reviews).first()
+    e = R.event_vs_overall_sentiment(sel.reviews, gold.bronze_full_moon_dates).first()
     assert e.event_avg == pytest.approx(0.5) and e.overall_avg == pytest.approx(2 / 3)
 
 
 def test_empty_selection_gives_zero_means_and_no_groups(gold):
     sel = Selection(gold, price_range=(5000.0, 6000.0))
-    e = R.event_vs_overall_sentiment(sel.events, sel.reviews).first()
+    e = R.event_vs_overall_sentiment(sel.reviews, gold.bronze_full_moon_dates).first()
     assert (e.event_reviews, e.event_avg, e.reviews, e.overall_avg) == (0, 0.0, 0, 0.0)
     assert R.room_type_mix(sel.listings).count() == 0
     f = R.price_five_number(sel.listings).first()
@@ -153,3 +153,19 @@ def test_column_functions(spark):
     assert [r.score for r in rows] == [1, -1, None, None, None]
     assert [r.even for r in rows] == [1.02, None, 0.12, 2.5, -1.0]
     assert rows[4].rating == 1.0 and rows[1].rating is None
+
+
+def test_one_pass_event_figures_equal_event_facts_with_overlapping_windows(spark):
+    hosts, listings, reviews, _ = tables(spark)
+    # Made-up calendar whose windows overlap on 2020-01-11.
+    cal = spark.createDataFrame([("2020-01-10",), ("2020-01-11",), ("2020-02-09",)], "d string").select(
+        F.col("d").cast("date").alias("full_moon_date"))
+    g = L.Layers.from_raw(hosts, listings, reviews, cal)
+    sel = Selection(g)
+    one = R.event_vs_overall_sentiment(sel.reviews, g.bronze_full_moon_dates).first()
+    events = sel.events
+    assert one.event_reviews == events.count()
+    expected = events.agg(F.avg("sentiment_score")).first()[0]
+    assert one.event_avg == pytest.approx(expected)
+    summary = R.selection_summary(sel.listings, sel.reviews, g.bronze_full_moon_dates).first()
+    assert summary.event_reviews == events.count() and summary.reviews == sel.reviews.count()
