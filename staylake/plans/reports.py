@@ -448,6 +448,11 @@ def event_only_reviews(sel_reviews: DataFrame, calendar: DataFrame, before: int
     return semi_join_date_window(sel_reviews, calendar, "review_date", "full_moon_date", before, after)
 
 
+def event_only_selection(sel_reviews: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The report's event-only switch: selected reviews restricted to event windows."""
+    return event_only_reviews(sel_reviews, calendar)
+
+
 def flag_event_days(reviews: DataFrame, calendar: DataFrame, before: int = 0, after: int = 1,
                     flag: str = "is_event") -> DataFrame:
     """Add a boolean: is the review dated inside at least one event window?"""
