@@ -508,3 +508,9 @@ def listing_segment_profiles(spark, data_dir) -> DataFrame:
     from staylake.plans.models import listing_segments, segment_profiles
 
     return segment_profiles(listing_segments(build_layers(spark, data_dir).dim_listings))
+
+
+def listing_recent_activity(spark, data_dir) -> DataFrame:
+    """Reviews per listing in the last 12 months of the review data, with days since the last review."""
+    g = build_layers(spark, data_dir)
+    return R.listing_recent_activity(g.dim_listings, g.silver_reviews)

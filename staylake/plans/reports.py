@@ -502,3 +502,22 @@ def event_window_reviews(fact_reviews: DataFrame, calendar: DataFrame, before: i
         "listing_id", "review_date", "sentiment_score", F.col(event_col).alias("full_moon_date"),
         F.datediff("review_date", event_col).cast("int").alias("day_offset"),
     )
+
+
+def listing_recent_activity(dim_listings: DataFrame, silver_reviews: DataFrame, days: int = 365) -> DataFrame:
+    """Per listing row: reviews in the ``days`` up to the latest review date in the data, and recency.
+
+    Lifetime review counts cannot tell an active listing from a dormant one;
+    the as-of date is the newest clean review (a scalar subquery), so the
+    report is reproducible for a fixed input.
+    """
+    as_of = _scalar(silver_reviews, F.max("review_date"))
+    recent = silver_reviews.where(F.col("review_date") > F.date_sub(as_of, days)).groupBy("listing_id").agg(
+        _rows().alias("reviews_last_12m"))
+    out = dim_listings.join(recent, "listing_id", "left")
+    n = F.coalesce(F.col("reviews_last_12m"), F.lit(0)).cast("bigint")
+    return out.select(
+        "listing_id", "room_type", "number_of_reviews", n.alias("reviews_last_12m"), "last_review",
+        F.datediff(as_of, F.col("last_review")).cast("int").alias("days_since_last_review"),
+        (n > 0).alias("is_active"),
+    )
