@@ -169,3 +169,12 @@ def test_one_pass_event_figures_equal_event_facts_with_overlapping_windows(spark
     assert one.event_avg == pytest.approx(expected)
     summary = R.selection_summary(sel.listings, sel.reviews, g.bronze_full_moon_dates).first()
     assert summary.event_reviews == events.count() and summary.reviews == sel.reviews.count()
+
+
+def test_scans_read_only_needed_columns_with_pushed_filters(spark, sf0001):
+    from staylake import jobs
+
+    plan = jobs.review_coverage(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "raw_reviews.parquet" in line]
+    assert scans and all("reviewer_name" not in s and "sentiment" not in s for s in scans)
+    assert all("IsNotNull(date)" in s for s in scans)
