@@ -514,3 +514,8 @@ def listing_recent_activity(spark, data_dir) -> DataFrame:
     """Reviews per listing in the last 12 months of the review data, with days since the last review."""
     g = build_layers(spark, data_dir)
     return R.listing_recent_activity(g.dim_listings, g.silver_reviews)
+
+
+def host_portfolio_concentration(spark, data_dir) -> DataFrame:
+    """Share of listings held by the largest 1% and 10% of hosts, and by hosts with ten or more listings."""
+    return R.host_portfolio_concentration(build_layers(spark, data_dir).dim_hosts)

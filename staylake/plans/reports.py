@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.columns import (
@@ -521,3 +521,42 @@ def listing_recent_activity(dim_listings: DataFrame, silver_reviews: DataFrame,
         F.datediff(as_of, F.col("last_review")).cast("int").alias("days_since_last_review"),
         (n > 0).alias("is_active"),
     )
+
+
+def host_portfolio_concentration(dim_hosts: DataFrame, pro_min: int = 10) -> DataFrame:
+    """Share of all listings held by the largest 1% and 10% of hosts (with listings), and by hosts
+    with at least ``pro_min`` listings.
+
+    The listings of the k largest hosts depend only on the histogram of
+    per-host listing counts.  That histogram has at most sqrt(2 * listings)
+    rows (d distinct counts need 1 + 2 + ... + d listings), so its cumulative
+    sums from the top are computed over a provably small table, without
+    ranking the hosts themselves.
+    """
+    active = dim_hosts.where(F.col("total_listings") > 0).select(F.col("total_listings").alias("c"))
+    hist = active.groupBy("c").agg(_rows().alias("h"))
+    top_first = Window.orderBy(F.col("c").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("cum_h", F.sum("h").over(top_first)).withColumn(
+        "cum_l", F.sum(F.col("h") * F.col("c")).over(top_first))
+    totals = hist.agg(F.coalesce(F.sum("h"), F.lit(0)).alias("hosts"),
+                      F.coalesce(F.sum(F.col("h") * F.col("c")), F.lit(0)).alias("listings"),
+                      F.sum(F.when(F.col("c") >= pro_min, F.col("h") * F.col("c"))).alias("pro_l"))
+    tot = _scalar(totals, F.struct("hosts", "listings", "pro_l"))
+    hosts, listings = tot.getField("hosts"), tot.getField("listings")
+
+    def top_listings(share: float) -> Column:
+        k = F.ceil(hosts * share)
+        # Listings of the k largest hosts: all count levels above the one where k is reached, plus
+        # the needed part of that level.
+        value = (F.col("cum_l") - F.col("h") * F.col("c")) + (k - (F.col("cum_h") - F.col("h"))) * F.col("c")
+        return F.min_by(value, F.when(F.col("cum_h") >= k, F.col("cum_h")))
+
+    picked = hist.agg(top_listings(0.01).alias("_t1"), top_listings(0.10).alias("_t10"))
+    return picked.select(
+        hosts.cast("bigint").alias("hosts"), listings.cast("bigint").alias("listings"),
+        F.ceil(hosts * 0.01).cast("bigint").alias("top1pct_hosts"),
+        safe_percent("_t1", listings).alias("top1pct_listing_share"),
+        F.ceil(hosts * 0.10).cast("bigint").alias("top10pct_hosts"),
+        safe_percent("_t10", listings).alias("top10pct_listing_share"),
+        safe_percent(F.coalesce(tot.getField("pro_l"), F.lit(0)), listings).alias("pro_host_listing_share"),
+    )

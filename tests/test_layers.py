@@ -178,3 +178,17 @@ def test_scans_read_only_needed_columns_with_pushed_filters(spark, sf0001):
     scans = [line for line in plan.split("\n") if "raw_reviews.parquet" in line]
     assert scans and all("reviewer_name" not in s and "sentiment" not in s for s in scans)
     assert all("IsNotNull(date)" in s for s in scans)
+
+
+def test_host_concentration_with_ties_and_a_dominant_host(spark):
+    # Made-up host portfolio: one host with a third of all listings, ties at the 10% cut.
+    counts = [100] + [20] * 5 + [2] * 44 + [1] * 50 + [0] * 7
+    hosts = spark.createDataFrame([(i, c) for i, c in enumerate(counts)], "host_id bigint, total_listings bigint")
+    r = R.host_portfolio_concentration(hosts).first()
+    total = sum(counts)
+    assert (r.hosts, r.listings, r.top1pct_hosts, r.top10pct_hosts) == (100, total, 1, 10)
+    assert r.top1pct_listing_share == pytest.approx(100 * 100 / total)
+    assert r.top10pct_listing_share == pytest.approx(100 * (100 + 5 * 20 + 4 * 2) / total)
+    assert r.pro_host_listing_share == pytest.approx(100 * 200 / total)
+    empty = R.host_portfolio_concentration(hosts.where("total_listings > 1000")).first()
+    assert (empty.hosts, empty.listings, empty.top1pct_listing_share, empty.pro_host_listing_share) == (0, 0, 0.0, 0.0)

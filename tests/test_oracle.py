@@ -73,6 +73,7 @@ JOBS = {
     "build_all_layers": jobs.build_all_layers,
     "review_export_daily_quality": jobs.review_export_daily_quality,
     "listing_recent_activity": jobs.listing_recent_activity,
+    "host_portfolio_concentration": jobs.host_portfolio_concentration,
 }
 # Statements whose job is a stream; they are compared with the stream in the staging tests.
 STREAM_ONLY = {"stream_event_review_counts", "stream_review_exports_to_silver", "stream_listing_changes_upsert"}
