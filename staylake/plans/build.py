@@ -7,6 +7,8 @@ the gold tables never recompute silver from raw.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.plans import layers as L
@@ -30,26 +32,41 @@ def build_bronze_layer(spark: SparkSession, raw_hosts: DataFrame, raw_listings:
 
 
 def build_all_layers(spark: SparkSession, raw_hosts: DataFrame, raw_listings: DataFrame, raw_reviews: DataFrame,
-                     calendar: DataFrame, store: TableStore) -> DataFrame:
-    """Write all twelve tables in dependency order; report the row count of each."""
-    counts = {}
-
-    def write(name: str, df: DataFrame) -> DataFrame:
-        counts[name] = store.replace(name, df, count=True)
-        return store.read(name)
-
-    bh = write("bronze_hosts", L.bronze_hosts(raw_hosts))
-    bl = write("bronze_listings", L.bronze_listings(raw_listings))
-    br = write("bronze_reviews", L.bronze_reviews(raw_reviews))
-    bc = write("bronze_full_moon_dates", L.bronze_full_moon_dates(calendar))
-    sh = write("silver_hosts", L.silver_hosts(bh))
-    sl = write("silver_listings", L.silver_listings(bl))
-    sr = write("silver_reviews", L.silver_reviews(br))
-    sc = write("silver_full_moon_dates", L.silver_full_moon_dates(bc))
-    dl = write("dim_listings", L.dim_listings(sl, sh, sr))
-    write("fact_reviews", L.fact_reviews(sr, sl, sh))
-    write("full_moon_reviews", L.full_moon_reviews(sr, sc, sl))
-    write("dim_hosts", L.dim_hosts(sh, dl))
+                     calendar: DataFrame, store: TableStore, threads: int = 4) -> DataFrame:
+    """Write all twelve tables in dependency order; report the row count of each.
+
+    Models of one level do not depend on each other, so their writes are
+    submitted together from ``threads`` threads and Spark runs the jobs side
+    by side; each level starts only after the previous one is written.
+    """
+    counts: dict[str, int] = {}
+
+    def write_level(models: dict) -> dict[str, DataFrame]:
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            futures = {name: pool.submit(store.replace, name, df, True) for name, df in models.items()}
+            for name, fut in futures.items():
+                counts[name] = fut.result()
+        return {name: store.read(name) for name in models}
+
+    b = write_level({
+        "bronze_hosts": L.bronze_hosts(raw_hosts),
+        "bronze_listings": L.bronze_listings(raw_listings),
+        "bronze_reviews": L.bronze_reviews(raw_reviews),
+        "bronze_full_moon_dates": L.bronze_full_moon_dates(calendar),
+    })
+    s = write_level({
+        "silver_hosts": L.silver_hosts(b["bronze_hosts"]),
+        "silver_listings": L.silver_listings(b["bronze_listings"]),
+        "silver_reviews": L.silver_reviews(b["bronze_reviews"]),
+        "silver_full_moon_dates": L.silver_full_moon_dates(b["bronze_full_moon_dates"]),
+    })
+    sh, sl, sr, sc = s["silver_hosts"], s["silver_listings"], s["silver_reviews"], s["silver_full_moon_dates"]
+    g = write_level({
+        "dim_listings": L.dim_listings(sl, sh, sr),
+        "fact_reviews": L.fact_reviews(sr, sl, sh),
+        "full_moon_reviews": L.full_moon_reviews(sr, sc, sl),
+    })
+    write_level({"dim_hosts": L.dim_hosts(sh, g["dim_listings"])})
     return counts_frame(spark, {name: counts[name] for name in L.TABLE_ORDER})
 
 
