@@ -120,11 +120,13 @@ def full_moon_reviews(spark, data_dir) -> DataFrame:
 
 
 def listing_review_rollup(spark, data_dir) -> DataFrame:
+    """Per listing id in clean reviews: count, mean score, label counts, first and last review."""
     from staylake.operators.rollups import listing_review_rollup as rollup
     return rollup(build_layers(spark, data_dir).silver_reviews)
 
 
 def host_listing_rollup(spark, data_dir) -> DataFrame:
+    """Per host id on listing-dimension rows: listings, mean price and total reviews."""
     from staylake.operators.rollups import host_listing_rollup as rollup
     return rollup(build_layers(spark, data_dir).dim_listings)
 
@@ -132,52 +134,64 @@ def host_listing_rollup(spark, data_dir) -> DataFrame:
 # -- unfiltered reports ------------------------------------------------------------
 
 def full_moon_reviews_by_room_type(spark, data_dir) -> DataFrame:
+    """Event reviews and their mean sentiment per room type, unfiltered."""
     return R.full_moon_reviews_by_room_type(build_layers(spark, data_dir).full_moon_reviews)
 
 
 def headline_kpis(spark, data_dir) -> DataFrame:
+    """Unfiltered listing count, mean price, mean rating and review count."""
     g = build_layers(spark, data_dir)
     return R.headline_kpis(g.dim_listings, g.fact_reviews)
 
 
 def host_flag_shares(spark, data_dir) -> DataFrame:
+    """Percent superhosts and percent multi-listing hosts over all hosts."""
     return R.host_flag_shares(build_layers(spark, data_dir).dim_hosts)
 
 
 def event_review_share(spark, data_dir) -> DataFrame:
+    """Event reviews, all reviews, and the event percentage."""
     g = build_layers(spark, data_dir)
     return R.event_review_share(g.full_moon_reviews, g.fact_reviews)
 
 
 def room_type_domain(spark, data_dir) -> DataFrame:
+    """Distinct room types offered by the report filter, sorted."""
     return R.room_type_domain(build_layers(spark, data_dir).dim_listings)
 
 
 def price_bounds(spark, data_dir) -> DataFrame:
+    """Default price filter bounds: lowest price and highest price capped at 1000."""
     return R.price_bounds(build_layers(spark, data_dir).dim_listings)
 
 
 def top_hosts(spark, data_dir) -> DataFrame:
+    """The ten hosts with most listings, ignoring the report filters."""
     return R.top_hosts(build_layers(spark, data_dir).dim_hosts)
 
 
 def occupancy_proxy(spark, data_dir) -> DataFrame:
+    """Percent of listings with at least ten reviews."""
     return R.occupancy_proxy(build_layers(spark, data_dir).dim_listings)
 
 
 def price_quality_ratio(spark, data_dir) -> DataFrame:
+    """Mean price per rating point."""
     return R.price_quality_ratio(build_layers(spark, data_dir).dim_listings)
 
 
 def mean_minimum_nights(spark, data_dir) -> DataFrame:
+    """Mean clamped minimum stay over all listings."""
     return R.mean_minimum_nights(build_layers(spark, data_dir).dim_listings)
 
 
 def review_coverage(spark, data_dir) -> DataFrame:
+    """First and last calendar year of the review fact."""
     return R.review_coverage(build_layers(spark, data_dir).fact_reviews)
 
 
 def event_window_reviews_custom(spark, data_dir, before: int = 0, after: int = 1) -> DataFrame:
+    """Reviews paired with each event whose window [d - before, d + after] holds their date."""
     g = build_layers(spark, data_dir)
     return R.event_window_reviews(g.fact_reviews, g.bronze_full_moon_dates, before, after)
 
@@ -185,110 +199,136 @@ def event_window_reviews_custom(spark, data_dir, before: int = 0, after: int = 1
 # -- reports over the default selection ---------------------------------------------
 
 def selected_listings(spark, data_dir) -> DataFrame:
+    """Listings passing the default report filters."""
     return default_selection(spark, data_dir).listings
 
 
 def selected_reviews(spark, data_dir) -> DataFrame:
+    """Review facts of the selected listings."""
     return default_selection(spark, data_dir).reviews
 
 
 def room_type_mix(spark, data_dir) -> DataFrame:
+    """Count and share of each room type in the selection."""
     return R.room_type_mix(default_selection(spark, data_dir).listings)
 
 
 def room_type_stats(spark, data_dir) -> DataFrame:
+    """Per room type in the selection: listings, mean and median price, rating, reviews, stay."""
     return R.room_type_stats(default_selection(spark, data_dir).listings)
 
 
 def price_histogram(spark, data_dir) -> DataFrame:
+    """Selected listings per 10-unit price bin up to 500."""
     return R.price_histogram(default_selection(spark, data_dir).listings)
 
 
 def price_box_stats(spark, data_dir) -> DataFrame:
+    """Per room type: quartiles, whiskers and outliers of selected prices up to 500."""
     return R.price_box_stats(default_selection(spark, data_dir).listings)
 
 
 def price_five_number(spark, data_dir) -> DataFrame:
+    """Minimum, quartiles and maximum of selected prices."""
     return R.price_five_number(default_selection(spark, data_dir).listings)
 
 
 def price_rating_sample(spark, data_dir) -> DataFrame:
+    """A seeded sample of up to 3000 rated selected listings priced up to 500."""
     return R.price_rating_sample(default_selection(spark, data_dir).listings)
 
 
 def price_rating_correlation(spark, data_dir) -> DataFrame:
+    """Pearson correlation of price and rating over rated selected listings up to 500."""
     return R.price_rating_correlation(default_selection(spark, data_dir).listings)
 
 
 def selection_summary(spark, data_dir) -> DataFrame:
+    """One-row summary of the selection: listings, reviews, event reviews, means."""
     s = default_selection(spark, data_dir)
     return R.selection_summary(s.listings, s.reviews, s.layers.bronze_full_moon_dates)
 
 
 def superhost_vs_other(spark, data_dir) -> DataFrame:
+    """Selected listings of superhosts against those of other known hosts."""
     return R.superhost_vs_other(default_selection(spark, data_dir).listings)
 
 
 def sentiment_distribution(spark, data_dir) -> DataFrame:
+    """Count and share of each cleaned label among selected reviews."""
     return R.sentiment_distribution(default_selection(spark, data_dir).reviews)
 
 
 def sentiment_kpis(spark, data_dir) -> DataFrame:
+    """Labelled review count and percent positive, neutral and negative."""
     return R.sentiment_kpis(default_selection(spark, data_dir).reviews)
 
 
 def monthly_review_volume(spark, data_dir) -> DataFrame:
+    """Selected reviews per month."""
     return R.monthly_review_volume(default_selection(spark, data_dir).reviews)
 
 
 def recent_monthly_review_volume(spark, data_dir) -> DataFrame:
+    """The latest 60 months with selected reviews, oldest first."""
     return R.recent_monthly_review_volume(default_selection(spark, data_dir).reviews)
 
 
 def monthly_sentiment_trend(spark, data_dir) -> DataFrame:
+    """Per month: reviews, labelled reviews, mean score and percent positive."""
     return R.monthly_sentiment_trend(default_selection(spark, data_dir).reviews)
 
 
 def sentiment_by_room_type(spark, data_dir) -> DataFrame:
+    """Mean sentiment per room type, best first."""
     return R.sentiment_by_room_type(default_selection(spark, data_dir).reviews)
 
 
 def latest_reviews(spark, data_dir) -> DataFrame:
+    """The ten newest selected reviews."""
     return R.latest_reviews(default_selection(spark, data_dir).reviews)
 
 
 def event_vs_overall_sentiment(spark, data_dir) -> DataFrame:
+    """Mean score of selected event reviews beside that of all selected reviews."""
     s = default_selection(spark, data_dir)
     return R.event_vs_overall_sentiment(s.reviews, s.layers.bronze_full_moon_dates)
 
 
 def event_reviews_by_room_type(spark, data_dir) -> DataFrame:
+    """Selected event reviews per room type."""
     return R.event_reviews_by_room_type(default_selection(spark, data_dir).events)
 
 
 def event_sentiment_distribution(spark, data_dir) -> DataFrame:
+    """Count and share of each label among selected event reviews."""
     return R.event_sentiment_distribution(default_selection(spark, data_dir).events)
 
 
 def event_reviews_by_year(spark, data_dir) -> DataFrame:
+    """Selected event reviews per year of the review date."""
     return R.event_reviews_by_year(default_selection(spark, data_dir).events)
 
 
 def latest_event_reviews(spark, data_dir) -> DataFrame:
+    """The fifteen newest selected event reviews with their event date."""
     return R.latest_event_reviews(default_selection(spark, data_dir).events)
 
 
 def event_only_reviews(spark, data_dir) -> DataFrame:
+    """Selected reviews dated on an event day or the day after."""
     s = default_selection(spark, data_dir)
     return R.event_only_reviews(s.reviews, s.layers.bronze_full_moon_dates)
 
 
 def event_vs_other_sentiment(spark, data_dir) -> DataFrame:
+    """Review count and mean score on event days against other days."""
     s = default_selection(spark, data_dir)
     return R.event_vs_other_sentiment(s.reviews, s.layers.bronze_full_moon_dates)
 
 
 def event_lift_by_room_type(spark, data_dir) -> DataFrame:
+    """Per room type, mean score on event days minus that on other days."""
     s = default_selection(spark, data_dir)
     return R.event_lift_by_room_type(s.reviews, s.layers.bronze_full_moon_dates)
 
@@ -296,34 +336,41 @@ def event_lift_by_room_type(spark, data_dir) -> DataFrame:
 # -- data quality ----------------------------------------------------------------------
 
 def quality_report(spark, data_dir) -> DataFrame:
+    """The 33 declared checks over the built tables, one row per check."""
     g = build_layers(spark, data_dir)
     return Q.quality_report({name: getattr(g, name) for name in Q.RULES})
 
 
 def null_violations(spark, data_dir) -> DataFrame:
+    """Clean listings breaking a not-null rule, one row per broken rule."""
     return Q.null_violations(build_layers(spark, data_dir).silver_listings)
 
 
 def duplicate_key_violations(spark, data_dir) -> DataFrame:
+    """Listing ids occurring more than once in the raw listings."""
     return Q.duplicate_key_violations(RawTables(spark, data_dir).raw_listings)
 
 
 def room_type_violations(spark, data_dir) -> DataFrame:
+    """Room types outside the four accepted ones, with listing counts."""
     return Q.room_type_violations(build_layers(spark, data_dir).silver_listings)
 
 
 def orphan_references(spark, data_dir) -> DataFrame:
+    """Host and listing references that point to no row."""
     raw = RawTables(spark, data_dir)
     return Q.orphan_references(raw.raw_hosts, raw.raw_listings, raw.raw_reviews)
 
 
 def unparsed_price_audit(spark, data_dir) -> DataFrame:
+    """Price texts kept by cleaning but unreadable as numbers."""
     return Q.unparsed_price_audit(RawTables(spark, data_dir).raw_listings)
 
 
 # -- loading and building ------------------------------------------------------------
 
 def raw_table_row_counts(spark, data_dir) -> DataFrame:
+    """Row count of every input table."""
     from staylake.sources.ingest import table_row_counts
     from staylake.sources.raw import INPUT_TABLES
 
@@ -332,6 +379,7 @@ def raw_table_row_counts(spark, data_dir) -> DataFrame:
 
 
 def raw_table_preview(spark, data_dir, n: int = 3) -> DataFrame:
+    """A few rows of the raw listings table."""
     from staylake.operators.relational import table_preview
 
     return table_preview(RawTables(spark, data_dir).raw_listings, n)
@@ -344,6 +392,7 @@ def _run_store(spark, label: str):
 
 
 def build_bronze_layer(spark, data_dir) -> DataFrame:
+    """Write the four bronze tables and report their row counts."""
     from staylake.plans.build import build_bronze_layer as build
 
     raw = RawTables(spark, data_dir)
@@ -352,6 +401,7 @@ def build_bronze_layer(spark, data_dir) -> DataFrame:
 
 
 def build_all_layers(spark, data_dir) -> DataFrame:
+    """Write all twelve tables in dependency order and report their row counts."""
     from staylake.plans.build import build_all_layers as build
 
     raw = RawTables(spark, data_dir)
@@ -399,12 +449,14 @@ def load_review_exports(spark, data_dir, store=None, files_per_batch: int | None
 
 
 def append_review_exports_incremental(spark, data_dir) -> DataFrame:
+    """Load the export files into the clean review table, each record text once."""
     from staylake.operators.exports import stored_clean_reviews
 
     return stored_clean_reviews(load_review_exports(spark, data_dir))
 
 
 def late_review_records(spark, data_dir) -> DataFrame:
+    """Loaded export rows that arrived more than 30 days after their review date."""
     from staylake.operators.exports import late_records, stored_clean_reviews
 
     return late_records(stored_clean_reviews(load_review_exports(spark, data_dir)))
@@ -442,12 +494,14 @@ def listing_version_history(spark, data_dir) -> DataFrame:
 # -- approximate aggregates ------------------------------------------------------------
 
 def approx_price_quantiles(spark, data_dir) -> DataFrame:
+    """Approximate price percentiles over all listings."""
     from staylake.operators.sketches import approx_quantiles
 
     return approx_quantiles(build_layers(spark, data_dir).dim_listings, "price")
 
 
 def approx_room_type_price_quantiles(spark, data_dir) -> DataFrame:
+    """Approximate price quartiles per room type."""
     from staylake.operators.sketches import approx_group_quartiles
 
     q = approx_group_quartiles(build_layers(spark, data_dir).dim_listings, "room_type", "price")
@@ -455,13 +509,16 @@ def approx_room_type_price_quantiles(spark, data_dir) -> DataFrame:
 
 
 def approx_distinct_reviewers(spark, data_dir) -> DataFrame:
+    """Per listing: exact review count and estimated distinct reviewers."""
     from staylake.operators.sketches import approx_distinct_per_key
 
     d = approx_distinct_per_key(build_layers(spark, data_dir).fact_reviews, "listing_id", "reviewer_name")
-    return d.select("listing_id", F.col("rows").alias("reviews"), F.col("distinct_estimate").alias("distinct_reviewers"))
+    return d.select("listing_id", F.col("rows").alias("reviews"),
+                    F.col("distinct_estimate").alias("distinct_reviewers"))
 
 
 def approx_heavy_listings(spark, data_dir) -> DataFrame:
+    """Listings holding at least 1% of all clean reviews."""
     from staylake.operators.sketches import heavy_hitters
 
     h = heavy_hitters(build_layers(spark, data_dir).silver_reviews, "listing_id", min_share=0.01)
@@ -471,24 +528,28 @@ def approx_heavy_listings(spark, data_dir) -> DataFrame:
 # -- learned models ------------------------------------------------------------------------
 
 def sentiment_label_model(spark, data_dir) -> DataFrame:
+    """Predicted labels for clean reviews whose label is missing or unknown."""
     from staylake.plans.models import sentiment_label_model as model
 
     return model(build_layers(spark, data_dir).silver_reviews)
 
 
 def review_label_imputation(spark, data_dir) -> DataFrame:
+    """Listing ratings rebuilt after filling missing labels with predictions."""
     from staylake.plans.models import review_label_imputation as impute
 
     return impute(build_layers(spark, data_dir).silver_reviews)
 
 
 def listing_price_model(spark, data_dir) -> DataFrame:
+    """Predicted prices for listings whose price is missing or unreadable."""
     from staylake.plans.models import listing_price_model as model
 
     return model(build_layers(spark, data_dir).dim_listings)
 
 
 def listing_segments_kmeans(spark, data_dir) -> DataFrame:
+    """Listings assigned to k-means market segments."""
     from staylake.plans.models import listing_segments
 
     return listing_segments(build_layers(spark, data_dir).dim_listings)
