@@ -2,8 +2,10 @@
 
 Normalised texts are range-partitioned at sampled splitters and sorted, so
 equal texts become neighbours, and each text is compared in full with the one
-before it.  The row's id is part of the sort key: a text that a third of all
-rows share is spread over many partitions, whose edges are compared afterwards.
+before it.  The sort key is the text's beginning, with a digest to order texts
+that begin alike, so that splitters stay small however long the texts are.  The
+row's id is part of the key, too: a text that a third of all rows share is
+spread over many partitions, whose edges are compared afterwards.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from pyspark.sql import types as T
 
 from staylake.llm.tables import corpus_table, stored
 
+#: Characters of a text in its sort key.
+KEY_CHARACTERS = 64
+
 #: Row and run numbers of a partition begin at its number times this.
 ROWS_PER_PARTITION = 1 << 40
 
@@ -27,29 +32,30 @@ ROWS_PER_PARTITION = 1 << 40
 def _normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         text = pc.ascii_lower(pc.fill_null(batch.column(1), ""))
-        yield pa.RecordBatch.from_arrays([batch.column(0), text], ["id", "text"])
+        digests = [hashlib.sha256(t.as_py().encode()).hexdigest() for t in text]
+        begins = pc.utf8_slice_codeunits(text, 0, KEY_CHARACTERS)
+        yield pa.RecordBatch.from_arrays([batch.column(0), text, begins, pa.array(digests, pa.string())],
+                                         ["id", "text", "begins", "text_sha256"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the runs of equal texts; the first and the last row of a partition keep their text."""
     base = TaskContext.get().partitionId() * ROWS_PER_PARTITION
-    place, run, before, digest = base, base - 1, None, ""
+    place, run, before = base, base - 1, None
 
     def numbered(batch: pa.RecordBatch, is_last: bool) -> pa.RecordBatch:
-        nonlocal place, run, before, digest
-        runs, digests, edges = [], [], []
+        nonlocal place, run, before
+        runs, edges = [], []
         for i, value in enumerate(batch.column(1)):
             text = value.as_py()
             if text != before:
-                run, before, digest = run + 1, text, hashlib.sha256(text.encode()).hexdigest()
+                run, before = run + 1, text
             runs.append(run)
-            digests.append(digest)
             edges.append(text if place + i == base or is_last and i == batch.num_rows - 1 else None)
         places = pa.array(range(place, place + batch.num_rows), pa.int64())
         place += batch.num_rows
         return pa.RecordBatch.from_arrays(
-            [batch.column(0), places, pa.array(runs, pa.int64()), pa.array(digests, pa.string()),
-             pa.array(edges, pa.string())], ["id", "place", "run", "text_sha256", "edge"])
+            [batch.column(0), places, pa.array(runs, pa.int64()), batch.column(2), pa.array(edges, pa.string())], ["id", "place", "run", "text_sha256", "edge"])
 
     waiting = None
     for batch in batches:
@@ -72,14 +78,16 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     empty result.
     """
     id_type = docs.schema[doc_id].dataType
-    plain = T.StructType([T.StructField("id", id_type), T.StructField("text", T.StringType())])
+    plain = T.StructType([T.StructField("id", id_type),
+                          *(T.StructField(c, T.StringType()) for c in ("text", "begins", "text_sha256"))])
     marked = T.StructType([
         T.StructField("id", id_type), T.StructField("place", T.LongType()), T.StructField("run", T.LongType()),
         T.StructField("text_sha256", T.StringType()), T.StructField("edge", T.StringType())])
     # The row to keep sorts last within its group.
-    order = [F.col("text"), F.asc_nulls_first("id") if keep == "largest" else F.desc_nulls_first("id")]
+    order = [F.col("begins"), F.col("text_sha256"), F.asc_nulls_first("id") if keep == "largest" else F.desc_nulls_first("id")]
     ordered = docs.select(doc_id, text).mapInArrow(_normalised, plain).repartitionByRange(*order)
-    rows = stored(ordered.sortWithinPartitions(*order).mapInArrow(_runs, marked), "sorted-texts")
+    ordered = ordered.sortWithinPartitions(*order).select("id", "text", "text_sha256")
+    rows = stored(ordered.mapInArrow(_runs, marked), "sorted-texts")
 
     # At most two rows per partition: runs that continue one from an earlier partition join it.
     along = Window.orderBy("place")
