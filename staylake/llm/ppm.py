@@ -145,8 +145,7 @@ class _Block:
                 schema=schema)
 
         yield batch(len(words), word=words, number=np.arange(len(words)), count=counts)
-        for model in (self.kind, KINDS):
-            yield batch(len(distinct), model=np.full(len(distinct), model), gram=distinct, count=times.astype(np.int64))
+        yield batch(len(distinct), model=np.full(len(distinct), self.kind), gram=distinct, count=times.astype(np.int64))
         for i in range(0, len(self.documents), 1000):
             keys, trains, numbers = zip(*self.documents[i:i + 1000])
             yield batch(len(keys), model=np.full(len(keys), self.kind), id=keys, trains=trains,
@@ -207,7 +206,10 @@ def score_texts(docs: DataFrame, trains: Column, kind: Column, doc_id: str = "do
                                       F.count_if(F.col("count") > 0).alias("distinct")).first()
 
     asked = read_once.where("gram is not null").select("block", "model", "gram", "count")
-    grams = stored(asked.groupBy("model", "gram").agg(F.sum("count").alias("count")), "gram-counts")
+    special = asked.groupBy("model", "gram").agg(F.sum("count").alias("count"))
+    common = asked.groupBy("gram").agg(F.sum("count").alias("count")).select(
+        F.lit(KINDS).cast("long").alias("model"), "gram", "count")
+    grams = stored(special.union(common), "gram-counts")
     singles = np.zeros((KINDS + 1, 256))
     for row in grams.groupBy("model", F.col("gram").bitwiseAND(0xFF).alias("byte")).agg(F.sum("count").alias("n")).collect():
         singles[row.model, row.byte] = row.n  # one row for each model and byte at most
@@ -220,24 +222,22 @@ def score_texts(docs: DataFrame, trains: Column, kind: Column, doc_id: str = "do
     scores = stored(grams.groupBy("model", last_byte).applyInPandas(predict, "model long, gram long, score double"),
                     "gram-scores")
 
+    both = stored(scores.where(F.col("model") < KINDS).join(
+        scores.where(F.col("model") == KINDS).select("gram", F.col("score").alias("common")), "gram"), "both-scores")
     entries = words.select(
-        "block", F.lit(None).cast("long").alias("model"), "word", F.col("number").alias("key"),
-        F.col("count").cast("double").alias("value")
-    ).union(asked.join(scores, ["model", "gram"]).select("block", "model", F.lit(None), "gram", "score"))
+        "block", "word", F.col("number").alias("key"), F.col("count").cast("double").alias("value"),
+        F.lit(None).cast("double").alias("special")
+    ).union(asked.join(both, ["model", "gram"]).select("block", F.lit(None), "gram", "common", "score"))
     per_token = float(np.log10(totals.tokens + SMOOTHING * (totals.distinct + 1)))
 
     def score(documents: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        listed = known[known["word"].notna()].sort_values("key")
+        is_word = known["word"].notna()
+        listed, grams = known[is_word].sort_values("key"), known[~is_word].sort_values("key")
         grams_of, starts = word_grams(listed["word"].tolist(), order)
-
-        def word_scores(model: int) -> np.ndarray:
-            own = known[known["model"] == model].sort_values("key")
-            at = np.searchsorted(own["key"].to_numpy(), grams_of)
-            return np.add.reduceat(own["value"].to_numpy()[at], starts)
-
+        at = np.searchsorted(grams["key"].to_numpy(), grams_of)
         count = listed["value"].to_numpy()
         base = np.log10(count + SMOOTHING) - per_token
-        common, special = word_scores(KINDS), word_scores(documents["model"].iloc[0])
+        common, special = (np.add.reduceat(grams[c].to_numpy()[at], starts) for c in ("value", "special"))
         rows = []
         for row in documents.itertuples():
             number = np.frombuffer(row.numbers, "<i4")
