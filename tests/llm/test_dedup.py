@@ -124,7 +124,7 @@ def test_repeated_lines_match_brute_force(spark):
     for i, text in enumerate(texts):
         expected[i] = []
         for at, line in enumerate((text or "").split("\n")):
-            have = set(line.lower().split())
+            have = set(line.lower().split(" ")) - {""}
             if have and any(5 * len(have & s) >= 4 * len(have | s) for s in seen):
                 expected[i].append(at)
             if have:
