@@ -1,37 +1 @@
 """Column-level functions: each takes and returns a :class:`pyspark.sql.Column`."""
-
-from staylake.functions.columns import (
-    clamp,
-    date_plus_days,
-    fill_default,
-    flag_to_boolean,
-    is_nonblank,
-    label_to_score,
-    month_key,
-    normalize_label,
-    parse_money,
-    round_half_away,
-    round_half_even,
-    safe_percent,
-    score_to_rating,
-    threshold_flag,
-    year_key,
-)
-
-__all__ = [
-    "clamp",
-    "date_plus_days",
-    "fill_default",
-    "flag_to_boolean",
-    "is_nonblank",
-    "label_to_score",
-    "month_key",
-    "normalize_label",
-    "parse_money",
-    "round_half_away",
-    "round_half_even",
-    "safe_percent",
-    "score_to_rating",
-    "threshold_flag",
-    "year_key",
-]

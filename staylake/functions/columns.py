@@ -16,10 +16,10 @@ POSITIVE, NEUTRAL, NEGATIVE = "positive", "neutral", "negative"
 LABEL_SCORES = {POSITIVE: 1, NEUTRAL: 0, NEGATIVE: -1}
 
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Unicode space separators (category Zs: space, no-break space, ...).
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+\z"
 _NOT_SPACE = r"\P{Zs}"
 
 
@@ -125,13 +125,3 @@ def safe_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """100 * part / whole, and 0 when whole is 0 or NULL."""
     ratio = F.try_divide(_col(part).cast("double"), _col(whole).cast("double"))
     return F.coalesce(ratio * 100.0, F.lit(0.0))
-
-
-def cast_strict(c: ColumnOrName, data_type: str) -> Column:
-    """Cast that fails the job on input that does not fit (under ANSI mode, Spark's default), unlike ``try_cast``."""
-    return _col(c).cast(data_type)
-
-
-def round_report(c: ColumnOrName, digits: int) -> Column:
-    """Report rounding: halves to even on the binary value (see :func:`round_half_even`)."""
-    return round_half_even(c, digits)

@@ -10,46 +10,6 @@ from pyspark.sql import functions as F
 from staylake.functions.columns import is_nonblank
 
 
-def project_columns(df: DataFrame, mapping: Mapping[str, object], skip_missing: bool = False) -> DataFrame:
-    """Keep, order and rename columns, or add constants.
-
-    ``mapping`` goes from output name to a source column name, a Column, or a
-    literal wrapped in :func:`pyspark.sql.functions.lit`.  With
-    ``skip_missing``, names whose source column is absent are left out.
-    """
-    present = set(df.columns)
-    cols = []
-    for out, src in mapping.items():
-        if isinstance(src, str):
-            if src not in present:
-                if skip_missing:
-                    continue
-                raise ValueError(f"column {src!r} not in {sorted(present)}")
-            cols.append(F.col(src).alias(out))
-        else:
-            cols.append(src.alias(out))
-    return df.select(*cols)
-
-
-def filter_required(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop rows with NULL in any named column."""
-    cond = None
-    for c in cols:
-        term = F.col(c).isNotNull()
-        cond = term if cond is None else cond & term
-    return df if cond is None else df.where(cond)
-
-
-def filter_nonblank(df: DataFrame, col: str) -> DataFrame:
-    """Drop rows whose text is NULL or made only of Unicode space separators (text is not trimmed)."""
-    return df.where(is_nonblank(col))
-
-
-def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
-    """Inclusive range; NULL fails.  ``lo`` and ``hi`` may be Columns (for example scalar subqueries)."""
-    return df.where(F.col(col).between(lo, hi))
-
-
 def filter_optional_in(df: DataFrame, col: str, values: Sequence | None) -> DataFrame:
     """Membership filter where an empty or missing list means no filter."""
     if not values:
@@ -62,50 +22,21 @@ def filter_outlier_cap(df: DataFrame, col: str, cap: float = 500.0) -> DataFrame
     return df.where(F.col(col) <= cap)
 
 
-# Largest dimension side (rows) that joins broadcast after a size check.
-BROADCAST_MAX_ROWS = 1_000_000
-
+# Largest estimated size of a side that joins broadcast, and how much larger than its files a table may be in memory.
+BROADCAST_MAX_BYTES = 256 << 20
+DECOMPRESSED = 8
 
-# Size checks already made in this process: (application, plan hash, bound) -> [(plan, is small)].
-_SIZE_CHECKS: dict[tuple[str, int, int], list[tuple[DataFrame, bool]]] = {}
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if the optimizer's present estimate of its size is small.
 
-def _is_small(df: DataFrame, max_rows: int) -> bool:
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    for seen, small in _SIZE_CHECKS.get(key, []):
-        if seen.sameSemantics(df):
-            return small
-    small = df.limit(max_rows + 1).count() <= max_rows
-    _SIZE_CHECKS.setdefault(key, []).append((df, small))
-    return small
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows (each task stops at the
-    limit), so its cost is bounded whatever the table size, and it runs once
-    per session for a given plan.  Beyond the bound the DataFrame is returned
-    unmarked and Spark plans a shuffle join.  Spark's own choice estimates
-    size from compressed file bytes, which can make a large text-heavy fact
-    side look small enough to broadcast.
+    The estimate starts from the sizes of the files as they are now, runs no
+    job, and errs upwards for joins.  Otherwise ``df`` is returned unmarked:
+    Spark plans a shuffle join, which adaptive execution may still turn into a
+    broadcast once the side's true size is known.
     """
-    return F.broadcast(df) if _is_small(df, max_rows) else df
-
-
-def join_left_lookup(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Left equi-join adding dimension attributes; unmatched rows get NULLs."""
-    return df.join(dim, key, "left")
-
-
-def join_left_rollup(parent: DataFrame, rollup: DataFrame, key: str) -> DataFrame:
-    """Left equi-join to a child table already aggregated to one row per key."""
-    return parent.join(rollup, key, "left")
-
-
-def join_inner_fact(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Inner equi-join: facts whose key has no dimension row are dropped."""
-    return fact.join(dim, key, "inner")
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(df) if estimate * DECOMPRESSED <= max_bytes else df
 
 
 def join_semi_selection(fact: DataFrame, selected: DataFrame, key: str) -> DataFrame:
@@ -183,8 +114,3 @@ def ordered_top(df: DataFrame, order: Sequence[Column], k: int, rank_col: str |
 def last_n_periods(series: DataFrame, period_col: str, n: int = 60) -> DataFrame:
     """The latest ``n`` periods present in a series, oldest first."""
     return series.orderBy(F.col(period_col).desc()).limit(n).orderBy(period_col)
-
-
-def sort_by_metric(df: DataFrame, col: str, key: str) -> DataFrame:
-    """Order by a metric descending with missing values last, ties by key."""
-    return df.orderBy(F.col(col).desc_nulls_last(), F.col(key).asc_nulls_last())

@@ -38,11 +38,6 @@ ACCEPTED_VALUES = {("silver_listings", "room_type"): ACCEPTED_ROOM_TYPES}
 CHECK_COLUMNS = ["table_name", "column_name", "check_name", "failures", "passed"]
 
 
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    """One violation per row with NULL in ``col``."""
-    return df.where(F.col(col).isNull())
-
-
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """One violation per non-NULL value occurring more than once, with its count."""
     return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("occurrences")).where(

@@ -387,11 +387,6 @@ def review_coverage(fact_reviews: DataFrame) -> DataFrame:
 
 # -- event reviews -------------------------------------------------------------
 
-def _mean_or_zero(score: Column, rows: Column) -> Column:
-    """Mean of non-NULL scores; 0 when there are no rows, NULL when all scores are NULL."""
-    return F.when(rows == 0, F.lit(0.0)).otherwise(F.avg(score))
-
-
 def full_moon_reviews_by_room_type(full_moon_reviews: DataFrame) -> DataFrame:
     """Event reviews and mean score per room type, over all event-review rows."""
     return full_moon_reviews.groupBy("room_type").agg(
@@ -448,11 +443,6 @@ def event_only_reviews(sel_reviews: DataFrame, calendar: DataFrame, before: int
     return semi_join_date_window(sel_reviews, calendar, "review_date", "full_moon_date", before, after)
 
 
-def event_only_selection(sel_reviews: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The report's event-only switch: selected reviews restricted to event windows."""
-    return event_only_reviews(sel_reviews, calendar)
-
-
 def flag_event_days(reviews: DataFrame, calendar: DataFrame, before: int = 0, after: int = 1,
                     flag: str = "is_event") -> DataFrame:
     """Add a boolean: is the review dated inside at least one event window?"""

@@ -119,13 +119,3 @@ class TableStore:
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()
-
-
-def table_replace(store: TableStore, name: str, df: DataFrame) -> int:
-    """Create or fully replace a stored table; returns the rows written."""
-    return store.replace(name, df, count=True)
-
-
-def table_scan(store: TableStore, name: str) -> DataFrame:
-    """Read the current version of a stored table."""
-    return store.read(name)

@@ -26,14 +26,6 @@ def initial_state(listings: DataFrame) -> DataFrame:
     return latest_entries(base_entries(listings))
 
 
-def apply_change_batch(state: DataFrame, events: DataFrame) -> DataFrame:
-    """New state: untouched ids as they were, touched ids re-decided from their state entry and the events."""
-    touched = events.select("id").distinct()
-    keep = state.join(touched, "id", "left_anti")
-    contest = state.join(touched, "id", "left_semi").unionByName(event_entries(events))
-    return keep.unionByName(latest_entries(contest).select(*keep.columns))
-
-
 def current_listings(state: DataFrame) -> DataFrame:
     """The listings table: state entries that are not deletes."""
     return state.where(~F.col("_deleted")).select(*STATE_COLUMNS)

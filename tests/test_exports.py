@@ -4,7 +4,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from staylake.functions.columns import normalize_label, parse_money
+from staylake.functions.records import parse_long_strict, unquote
 from staylake.operators.exports import (
+    LOADED_FILES_TABLE,
+    QUARANTINE_TABLE,
     append_review_exports,
     classify_records,
     daily_review_counts,
@@ -114,3 +118,24 @@ def test_daily_quality_accounts_for_every_record(spark):
     a, b = rows["2022-01-01"], rows["2022-01-02"]
     assert (a.records, a.malformed, a.dropped, a.repeats, a.loaded, a.late) == (3, 1, 1, 0, 1, 0)
     assert (b.records, b.malformed, b.dropped, b.repeats, b.loaded, b.late) == (2, 0, 0, 1, 1, 1)
+
+
+def test_parts_of_one_file_are_all_loaded(spark, tmp_path):
+    """A file whose records reach the loader in two batches loses none of them (the records are made up)."""
+    header = [("exports/2022-01-01/reviews-0000.csv", 0, "listing_id,date,reviewer_name,comments,sentiment")]
+    rows = [(header[0][0], i, f"{i},2022-01-01,Ann,Text {i},positive") for i in range(1, 11)]
+    bad = [(header[0][0], 11, "x"), (header[0][0], 12, "y")]
+    store = TableStore(spark, str(tmp_path))
+    schema = "export_file string, record_no long, record string"
+    for part in (header + rows[:5] + bad[:1], rows[5:] + bad[1:], rows[5:] + bad[1:]):
+        append_review_exports(spark.createDataFrame(part, schema), store)
+    assert stored_clean_reviews(store).count() == 10
+    assert store.read(QUARANTINE_TABLE).count() == 2
+    assert store.read(LOADED_FILES_TABLE).count() == 1
+
+
+def test_final_line_breaks_are_part_of_a_value(spark):
+    text = spark.createDataFrame([("85\n", "positive \n", "1\n")], "price string, label string, id string")
+    row = text.select(parse_money("price").alias("price"), normalize_label("label").alias("label"),
+                      parse_long_strict(F.col("id")).alias("id"), unquote(F.lit('""')).alias("empty")).first()
+    assert (row.price, row.label, row.id, row.empty) == (None, "positive \n", None, None)
