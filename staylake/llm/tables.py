@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.sources.store import new_run_dir
 
+#: Spark setting: remove a query's shuffle files as soon as it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of the corpus folder."""
@@ -16,9 +19,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder of the cluster's shared scratch space and read it back.
 
     What follows neither recomputes ``df`` nor depends on the executors that
-    made it, and Spark plans joins on the written table's true size.
+    made it, and Spark plans joins on the written table's true size.  The
+    shuffle files behind it are removed at once, since nothing reads them again.
     """
     spark = df.sparkSession
     path = f"{new_run_dir(spark, label)}/table"
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
