@@ -1,12 +1,13 @@
-"""Approximate aggregates with bounded memory.
+"""Approximate aggregates with bounded memory, and the most frequent keys.
 
-Each aggregate keeps a fixed-size sketch per group (a quantile summary, a
-HyperLogLog++ register set, a frequent-items counter set), merged across
-tasks, so its cost does not grow with the number of rows behind a group.
+Each approximate aggregate keeps a sketch of bounded size per group (a quantile
+summary or a HyperLogLog register set), merged across tasks, so its cost does
+not grow with the number of rows behind a group.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -36,23 +37,24 @@ def approx_group_quartiles(df: DataFrame, group: str, col: str, accuracy: int =
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, col: str, rsd: float = 0.01) -> DataFrame:
-    """Per key: exact row count and a HyperLogLog++ estimate of distinct non-NULL values of ``col``."""
+    """Per key: exact row count and a HyperLogLog estimate of distinct non-NULL values of ``col``.
+
+    Sketches start small and grow with the values they see, up to a size set by
+    ``rsd``.  They take hashes, because a sketch of strings leaves out the empty one.
+    """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    hashed = F.when(F.col(col).isNotNull(), F.xxhash64(col))
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(col, rsd).cast("bigint").alias("distinct_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, registers)).alias("distinct_estimate"),
     )
 
 
-def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, support: float | None = None) -> DataFrame:
-    """Keys holding at least ``min_share`` of all rows, with their row counts.
+def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``min_share`` of all rows, with their exact row counts; a NULL key is none.
 
-    A frequent-items sketch (Karp-Schenker-Papadimitriou, at most
-    ``1 / support`` counters) finds every key above ``support``; only those
-    candidates, a list of bounded size that is safe to broadcast, are then
-    counted in a second pass and compared with ``min_share`` of the total.
+    Rows are counted per key once, combined before the shuffle; their total is the sum of these counts.
     """
-    support = support if support is not None else min_share / 2
-    candidates = df.stat.freqItems([key], support).select(F.explode(f"{key}_freqItems").alias(key))
-    counts = df.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    total = df.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("rows") >= F.lit(min_share) * total)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows")).scalar()
+    return counts.where(F.col(key).isNotNull() & (F.col("rows") >= F.lit(min_share) * total))

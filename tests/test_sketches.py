@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from staylake import jobs
-from staylake.operators.sketches import heavy_hitters
+from staylake.operators.sketches import approx_distinct_per_key, heavy_hitters
 
 
 def test_price_quantiles_rank_error(spark, sf001):
@@ -66,3 +66,8 @@ def test_heavy_hitters_with_one_hot_key(spark):
     df = spark.range(30000).select(F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id")).alias("k"))
     got = heavy_hitters(df, "k", 0.01).collect()
     assert [(r.k, r.rows) for r in got] == [(-1, 10000)]
+
+
+def test_distinct_values_count_the_empty_text_but_not_null(spark):
+    df = spark.createDataFrame([("a", ""), ("a", "x"), ("a", None), ("b", None)], "k string, v string")
+    assert {tuple(r) for r in approx_distinct_per_key(df, "k", "v").collect()} == {("a", 3, 2), ("b", 1, 0)}
