@@ -57,4 +57,5 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
     total = counts.agg(F.sum("rows")).scalar()
-    return counts.where(F.col(key).isNotNull() & (F.col("rows") >= F.lit(min_share) * total))
+    # Not a filter on the key itself: that would be pushed below one of the two counts, which then differ.
+    return counts.where(F.when(F.col(key).isNotNull(), F.col("rows")) >= F.lit(min_share) * total)
