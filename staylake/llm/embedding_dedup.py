@@ -32,34 +32,40 @@ TILE_ROWS = 8192
 #: Rows of a tile that are compared at once.
 STRIP_ROWS = 512
 
+#: Pairs whose further dimensions are looked at together, which bounds memory where most pairs are close.
+PAIRS_AT_ONCE = 1 << 17
+
 #: Allowance for rounding in the bounds; the deciding cosine has none.
 SLACK = 1e-6
 
 
 def linked_pairs(a: np.ndarray, b: np.ndarray, rotation: np.ndarray, threshold: float,
-                 same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers (in a, in b) of all pairs of unit vectors with cosine >= threshold; ``same``: only i < j."""
+                 same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of unit vectors with cosine >= threshold, some at a time, as row numbers (in a, in b).
+
+    With ``same``, a and b are one tile, and only pairs with the smaller number first are given.
+    """
     turned_a, turned_b = a @ rotation, b @ rotation
     dims = a.shape[1]
     stops = sorted({max(1, dims // 4), max(1, dims // 2), dims})
     rest_a, rest_b = ([np.linalg.norm(t[:, s:], axis=1) for s in stops] for t in (turned_a, turned_b))
     lead_a, lead_b = (np.ascontiguousarray(t[:, :stops[0]], np.float32) for t in (turned_a, turned_b))
-    first, second = [], []
     for at in range(0, len(a), STRIP_ROWS):
         product = lead_a[at:at + STRIP_ROWS] @ lead_b.T
         bound = product + np.outer(rest_a[0][at:at + STRIP_ROWS], rest_b[0]).astype(np.float32)
-        i, j = np.nonzero(bound >= threshold - SLACK)
-        partial, i = product[i, j].astype(float), i + at
+        may = bound >= threshold - SLACK
         if same:
-            partial, i, j = partial[i < j], i[i < j], j[i < j]
-        for n, (start, stop) in enumerate(zip(stops, stops[1:]), 1):
-            partial += np.einsum("ij,ij->i", turned_a[i, start:stop], turned_b[j, start:stop])
-            may = partial + rest_a[n][i] * rest_b[n][j] >= threshold - SLACK
-            partial, i, j = partial[may], i[may], j[may]
-        exact = np.einsum("ij,ij->i", a[i], b[j]) >= threshold
-        first.append(i[exact])
-        second.append(j[exact])
-    return np.concatenate(first), np.concatenate(second)
+            may &= np.arange(at, at + len(may))[:, None] < np.arange(len(b))
+        close = np.flatnonzero(may)
+        for some in range(0, len(close), PAIRS_AT_ONCE):
+            i, j = np.divmod(close[some:some + PAIRS_AT_ONCE], len(b))
+            partial, i = product[i, j].astype(float), i + at
+            for n, (start, stop) in enumerate(zip(stops, stops[1:]), 1):
+                partial += np.einsum("ij,ij->i", turned_a[i, start:stop], turned_b[j, start:stop])
+                left = partial + rest_a[n][i] * rest_b[n][j] >= threshold - SLACK
+                partial, i, j = partial[left], i[left], j[left]
+            exact = np.einsum("ij,ij->i", a[i], b[j]) >= threshold
+            yield i[exact], j[exact]
 
 
 def lowest_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -113,12 +119,15 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: s
         data = np.stack(group["unit"].to_numpy())
         low, high = group["first"].iloc[0], group["second"].iloc[0]
         a, b = (np.flatnonzero(group["tile"] == t) for t in (low, high))
-        i, j = linked_pairs(data[a], data[b], rotation, threshold, low == high)
-        i, j = a[i], b[j]
-        links = np.bincount(i, minlength=len(data)) + np.bincount(j, minlength=len(data))
+        size = len(data)
+        links, lowest = np.zeros(size, np.int64), np.arange(size)
+        for i, j in linked_pairs(data[a], data[b], rotation, threshold, low == high):
+            i, j = a[i], b[j]
+            links += np.bincount(i, minlength=size) + np.bincount(j, minlength=size)
+            # The links so far are kept as one link from each vector to the lowest one it reaches.
+            lowest = lowest_reachable(size, np.append(i, np.arange(size)), np.append(j, lowest))
         found, row = links > 0, group["row"].to_numpy()
-        return pd.DataFrame({"row": row[found], "links": links[found],
-                             "with": row[lowest_reachable(len(data), i, j)[found]]})
+        return pd.DataFrame({"row": row[found], "links": links[found], "with": row[lowest[found]]})
 
     tile = F.pmod(F.xxhash64("row"), F.lit(tiles))
     pairs = units.select("row", "unit", tile.alias("tile"),
