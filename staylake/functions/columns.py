@@ -74,6 +74,11 @@ def normalize_label(c: ColumnOrName) -> Column:
     return F.lower(F.regexp_replace(_col(c), _EDGE_SPACES, ""))
 
 
+def letter_words(c: ColumnOrName) -> Column:
+    """The longest runs of Unicode letters in a text, in lower case; everything else separates words."""
+    return F.transform(F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+)")), F.lower)
+
+
 def label_to_score(cleaned: ColumnOrName) -> Column:
     """positive 1, neutral 0, negative -1, anything else NULL (applied after normalize_label)."""
     cleaned = _col(cleaned)

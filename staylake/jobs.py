@@ -4,8 +4,13 @@ tables (``raw_hosts.parquet``, ``raw_listings.parquet``, ``raw_reviews.parquet``
 and returns a DataFrame.
 
 Report jobs rebuild the layers they need lazily from the raw tables, so one
-job is one Spark plan; jobs that write tables put them in a fresh run folder
-under the session's shared scratch folder (``spark.checkpoint.dir``).
+job is one Spark plan.  Given a :class:`~staylake.sources.store.TableStore` in
+place of the folder, they read the layers that :func:`build_all_layers` or
+:func:`refresh_gold_from_feeds` last wrote to it instead.
+
+Jobs that write tables take the ``store`` to write to, where they replace
+earlier versions; without one they use a fresh run folder under the session's
+shared scratch folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -18,12 +23,17 @@ from pyspark.sql import functions as F
 from staylake.plans import layers as L
 from staylake.plans import quality as Q
 from staylake.plans import reports as R
+from staylake.plans.build import StoredLayers
 from staylake.sources.raw import RawTables
+from staylake.sources.store import TableStore
 
 
 # -- shared inputs -------------------------------------------------------------
 
-def build_layers(spark: SparkSession, data_dir: str) -> L.Layers:
+def build_layers(spark: SparkSession, data_dir: str | TableStore) -> L.Layers | StoredLayers:
+    """The layers over the raw tables of a folder, or those last written to a store."""
+    if isinstance(data_dir, TableStore):
+        return StoredLayers(data_dir)
     raw = RawTables(spark, data_dir)
     return L.Layers.from_raw(raw.raw_hosts, raw.raw_listings, raw.raw_reviews, raw.full_moon_dates)
 
@@ -38,7 +48,7 @@ class Selection:
     all reviews that the dimension's review rollup would cost.
     """
 
-    def __init__(self, layers: L.Layers, room_types=(), price_range=None):
+    def __init__(self, layers: L.Layers | StoredLayers, room_types=(), price_range=None):
         self.layers = layers
         self.room_types = room_types
         self.price_range = price_range
@@ -49,7 +59,7 @@ class Selection:
 
     @cached_property
     def listing_ids(self) -> DataFrame:
-        return R.selected_listings(self.layers.silver_listings, self.room_types, self.price_range).select(
+        return R.selected_listings(self.layers.listing_prices, self.room_types, self.price_range).select(
             "listing_id")
 
     @cached_property
@@ -61,62 +71,62 @@ class Selection:
         return R.selected_event_reviews(self.layers.full_moon_reviews, self.listing_ids, self.room_types)
 
 
-def apply_selection(layers: L.Layers, room_types=(), price_range=None) -> Selection:
+def apply_selection(layers: L.Layers | StoredLayers, room_types=(), price_range=None) -> Selection:
     """Apply the report filters to the listings and carry them over to both review tables."""
     return Selection(layers, room_types, price_range)
 
 
-def default_selection(spark: SparkSession, data_dir: str) -> Selection:
+def default_selection(spark: SparkSession, data_dir: str | TableStore) -> Selection:
     return Selection(build_layers(spark, data_dir))
 
 
 # -- layers ----------------------------------------------------------------------
 
-def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as table ``name`` in a fresh run folder and return the stored table."""
-    store = _run_store(spark, name)
+def _written(spark: SparkSession, name: str, df: DataFrame, store: TableStore | None) -> DataFrame:
+    """Write ``df`` as table ``name`` to the store, or to a fresh run folder, and return the stored table."""
+    store = store or _run_store(spark, name)
     store.replace(name, df)
     return store.read(name)
 
 
-def silver_hosts(spark, data_dir) -> DataFrame:
+def silver_hosts(spark, data_dir, store=None) -> DataFrame:
     """Write and return silver_hosts."""
-    return _written(spark, "silver_hosts", build_layers(spark, data_dir).silver_hosts)
+    return _written(spark, "silver_hosts", build_layers(spark, data_dir).silver_hosts, store)
 
 
-def silver_listings(spark, data_dir) -> DataFrame:
+def silver_listings(spark, data_dir, store=None) -> DataFrame:
     """Write and return silver_listings."""
-    return _written(spark, "silver_listings", build_layers(spark, data_dir).silver_listings)
+    return _written(spark, "silver_listings", build_layers(spark, data_dir).silver_listings, store)
 
 
-def silver_reviews(spark, data_dir) -> DataFrame:
+def silver_reviews(spark, data_dir, store=None) -> DataFrame:
     """Write and return silver_reviews."""
-    return _written(spark, "silver_reviews", build_layers(spark, data_dir).silver_reviews)
+    return _written(spark, "silver_reviews", build_layers(spark, data_dir).silver_reviews, store)
 
 
-def silver_event_windows(spark, data_dir) -> DataFrame:
+def silver_event_windows(spark, data_dir, store=None) -> DataFrame:
     """Write and return silver_full_moon_dates (each event date with its two-day window)."""
-    return _written(spark, "silver_full_moon_dates", build_layers(spark, data_dir).silver_full_moon_dates)
+    return _written(spark, "silver_full_moon_dates", build_layers(spark, data_dir).silver_full_moon_dates, store)
 
 
-def dim_listings(spark, data_dir) -> DataFrame:
+def dim_listings(spark, data_dir, store=None) -> DataFrame:
     """Write and return dim_listings."""
-    return _written(spark, "dim_listings", build_layers(spark, data_dir).dim_listings)
+    return _written(spark, "dim_listings", build_layers(spark, data_dir).dim_listings, store)
 
 
-def dim_hosts(spark, data_dir) -> DataFrame:
+def dim_hosts(spark, data_dir, store=None) -> DataFrame:
     """Write and return dim_hosts."""
-    return _written(spark, "dim_hosts", build_layers(spark, data_dir).dim_hosts)
+    return _written(spark, "dim_hosts", build_layers(spark, data_dir).dim_hosts, store)
 
 
-def fact_reviews(spark, data_dir) -> DataFrame:
+def fact_reviews(spark, data_dir, store=None) -> DataFrame:
     """Write and return fact_reviews."""
-    return _written(spark, "fact_reviews", build_layers(spark, data_dir).fact_reviews)
+    return _written(spark, "fact_reviews", build_layers(spark, data_dir).fact_reviews, store)
 
 
-def full_moon_reviews(spark, data_dir) -> DataFrame:
+def full_moon_reviews(spark, data_dir, store=None) -> DataFrame:
     """Write and return full_moon_reviews."""
-    return _written(spark, "full_moon_reviews", build_layers(spark, data_dir).full_moon_reviews)
+    return _written(spark, "full_moon_reviews", build_layers(spark, data_dir).full_moon_reviews, store)
 
 
 def listing_review_rollup(spark, data_dir) -> DataFrame:
@@ -333,6 +343,29 @@ def event_lift_by_room_type(spark, data_dir) -> DataFrame:
     return R.event_lift_by_room_type(s.reviews, s.layers.bronze_full_moon_dates)
 
 
+def full_moon_placebo_test(spark, data_dir) -> DataFrame:
+    """Sentiment on event days against other days, for the real calendar and for 26 moved ones."""
+    s = default_selection(spark, data_dir)
+    return R.placebo_test(s.reviews, s.layers.bronze_full_moon_dates)
+
+
+def review_language_mix(spark, data_dir) -> DataFrame:
+    """Share of each text language among the reviews of a month, own and partner sites' together."""
+    from staylake.plans.texts import language_mix
+
+    raw = RawTables(spark, data_dir)
+    columns = ["date", "comments"]
+    return language_mix(raw.raw_reviews.select(*columns).unionByName(raw.partner_reviews.select(*columns)),
+                        raw.language_words)
+
+
+def sentiment_driver_terms(spark, data_dir) -> DataFrame:
+    """Words that set negative reviews apart from positive ones."""
+    from staylake.plans.texts import sentiment_terms
+
+    return sentiment_terms(build_layers(spark, data_dir).silver_reviews)
+
+
 # -- data quality ----------------------------------------------------------------------
 
 def quality_report(spark, data_dir) -> DataFrame:
@@ -385,48 +418,63 @@ def raw_table_preview(spark, data_dir, n: int = 3) -> DataFrame:
     return table_preview(RawTables(spark, data_dir).raw_listings, n)
 
 
-def _run_store(spark, label: str):
-    from staylake.sources.store import TableStore, new_run_dir
+def _run_store(spark, label: str) -> TableStore:
+    from staylake.sources.store import new_run_dir
 
     return TableStore(spark, new_run_dir(spark, label))
 
 
-def build_bronze_layer(spark, data_dir) -> DataFrame:
+def build_bronze_layer(spark, data_dir, store=None) -> DataFrame:
     """Write the four bronze tables and report their row counts."""
     from staylake.plans.build import build_bronze_layer as build
 
     raw = RawTables(spark, data_dir)
     return build(spark, raw.raw_hosts, raw.raw_listings, raw.raw_reviews, raw.full_moon_dates,
-                 _run_store(spark, "bronze"))
+                 store or _run_store(spark, "bronze"))
 
 
-def build_all_layers(spark, data_dir) -> DataFrame:
+def build_all_layers(spark, data_dir, store=None) -> DataFrame:
     """Write all twelve tables in dependency order and report their row counts."""
     from staylake.plans.build import build_all_layers as build
 
     raw = RawTables(spark, data_dir)
     return build(spark, raw.raw_hosts, raw.raw_listings, raw.raw_reviews, raw.full_moon_dates,
-                 _run_store(spark, "layers"))
+                 store or _run_store(spark, "layers"))
+
+
+def publish_dashboard_reports(spark, data_dir, store=None, room_types=(), price_range=None) -> DataFrame:
+    """Write the gold tables, then every dashboard report computed from them; return all reports' figures."""
+    from staylake.plans.build import write_gold
+    from staylake.plans.dashboard import publish_reports
+
+    store, raw = store or _run_store(spark, "dashboard"), build_layers(spark, data_dir)
+    write_gold(store, raw.silver_hosts, raw.silver_listings, raw.silver_reviews, raw.bronze_full_moon_dates)
+    return publish_reports(Selection(StoredLayers(store), room_types, price_range), store)
+
+
+def refresh_gold_from_feeds(spark, data_dir, store=None) -> DataFrame:
+    """Apply new listing changes and review exports to the stored gold tables; return the listing dimension."""
+    from staylake.plans.refresh import refresh_gold
+
+    store, raw = store or _run_store(spark, "gold"), RawTables(spark, data_dir)
+    refresh_gold(store, build_layers(spark, data_dir), raw.listing_changes, raw.review_exports)
+    return store.read("dim_listings").drop("created_at")
 
 
 # -- review exports ----------------------------------------------------------------
 
-def land_review_exports_tolerant(spark, data_dir) -> DataFrame:
+def land_review_exports_tolerant(spark, data_dir, store=None) -> DataFrame:
     """Parse the export records, skip malformed ones, land the rows as a raw reviews table."""
     from staylake.operators.exports import parse_review_exports
 
-    store = _run_store(spark, "export-reviews")
-    store.replace("raw_export_reviews", parse_review_exports(RawTables(spark, data_dir).review_exports))
-    return store.read("raw_export_reviews")
+    return _written(spark, "raw_export_reviews", parse_review_exports(RawTables(spark, data_dir).review_exports), store)
 
 
-def quarantine_review_exports(spark, data_dir) -> DataFrame:
+def quarantine_review_exports(spark, data_dir, store=None) -> DataFrame:
     """Write malformed export records, with file, position and reason, to a quarantine table."""
     from staylake.operators.exports import quarantine_records
 
-    store = _run_store(spark, "export-quarantine")
-    store.replace("quarantined_records", quarantine_records(RawTables(spark, data_dir).review_exports))
-    return store.read("quarantined_records")
+    return _written(spark, "quarantined_records", quarantine_records(RawTables(spark, data_dir).review_exports), store)
 
 
 def load_review_exports(spark, data_dir, store=None, files_per_batch: int | None = None):
@@ -448,11 +496,11 @@ def load_review_exports(spark, data_dir, store=None, files_per_batch: int | None
     return store
 
 
-def append_review_exports_incremental(spark, data_dir) -> DataFrame:
+def append_review_exports_incremental(spark, data_dir, store=None) -> DataFrame:
     """Load the export files into the clean review table, each record text once."""
     from staylake.operators.exports import stored_clean_reviews
 
-    return stored_clean_reviews(load_review_exports(spark, data_dir))
+    return stored_clean_reviews(load_review_exports(spark, data_dir, store))
 
 
 def late_review_records(spark, data_dir) -> DataFrame:
@@ -471,24 +519,32 @@ def daily_review_counts(spark, data_dir) -> DataFrame:
 
 # -- listing changes ---------------------------------------------------------------
 
-def upsert_listings_from_changes(spark, data_dir) -> DataFrame:
+def upsert_listings_from_changes(spark, data_dir, store=None) -> DataFrame:
     """Merge the change feed into the listings and store the result as the new listings table."""
     from staylake.operators.changes import merge_listing_changes
 
     raw = RawTables(spark, data_dir)
-    store = _run_store(spark, "listings-merge")
-    store.replace("listings", merge_listing_changes(raw.raw_listings, raw.listing_changes))
-    return store.read("listings")
+    return _written(spark, "listings", merge_listing_changes(raw.raw_listings, raw.listing_changes), store)
 
 
-def listing_version_history(spark, data_dir) -> DataFrame:
+def listing_version_history(spark, data_dir, store=None) -> DataFrame:
     """Write every listing version with its validity interval to a history table."""
     from staylake.operators.changes import listing_versions
 
     raw = RawTables(spark, data_dir)
-    store = _run_store(spark, "listing-history")
-    store.replace("listing_history", listing_versions(raw.raw_listings, raw.listing_changes))
-    return store.read("listing_history")
+    return _written(spark, "listing_history", listing_versions(raw.raw_listings, raw.listing_changes), store)
+
+
+def fact_reviews_as_of(spark, data_dir, store=None) -> DataFrame:
+    """Exported reviews with the price, room type and host that their listing had on the review date."""
+    from staylake.operators.changes import listing_versions, with_version_as_of
+
+    raw = RawTables(spark, data_dir)
+    reviews = append_review_exports_incremental(spark, data_dir).select(
+        "export_file", "record_no", "listing_id", "review_date", "sentiment_score")
+    facts = with_version_as_of(reviews, listing_versions(raw.raw_listings, raw.listing_changes))
+    columns = [*reviews.columns, "version_no", "host_id", "room_type", "price"]
+    return _written(spark, "fact_reviews_as_of", facts.select(*columns), store)
 
 
 # -- approximate aggregates ------------------------------------------------------------
@@ -574,7 +630,7 @@ def listing_segment_profiles(spark, data_dir) -> DataFrame:
 def listing_recent_activity(spark, data_dir) -> DataFrame:
     """Reviews per listing in the last 12 months of the review data, with days since the last review."""
     g = build_layers(spark, data_dir)
-    return R.listing_recent_activity(g.dim_listings, g.silver_reviews)
+    return R.listing_recent_activity(g.listing_prices, g.silver_reviews)
 
 
 def host_portfolio_concentration(spark, data_dir) -> DataFrame:

@@ -31,6 +31,25 @@ def build_bronze_layer(spark: SparkSession, raw_hosts: DataFrame, raw_listings:
     return counts_frame(spark, counts)
 
 
+def write_side_by_side(store: TableStore, tables: dict[str, DataFrame], threads: int = 4) -> dict[str, int]:
+    """Write tables that do not depend on each other from ``threads`` threads; the row count of each."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = {name: pool.submit(store.replace, name, df, True) for name, df in tables.items()}
+        return {name: written.result() for name, written in futures.items()}
+
+
+def write_gold(store: TableStore, silver_hosts: DataFrame, silver_listings: DataFrame, silver_reviews: DataFrame,
+               calendar: DataFrame) -> None:
+    """Write the four gold tables and the event calendar, replacing earlier versions."""
+    write_side_by_side(store, {
+        "bronze_full_moon_dates": calendar,
+        "dim_listings": L.dim_listings(silver_listings, silver_hosts, silver_reviews),
+        "fact_reviews": L.fact_reviews(silver_reviews, silver_listings, silver_hosts),
+        "full_moon_reviews": L.full_moon_reviews(silver_reviews, calendar, silver_listings),
+    })
+    store.replace("dim_hosts", L.dim_hosts(silver_hosts, store.read("dim_listings")))
+
+
 def build_all_layers(spark: SparkSession, raw_hosts: DataFrame, raw_listings: DataFrame, raw_reviews: DataFrame,
                      calendar: DataFrame, store: TableStore, threads: int = 4) -> DataFrame:
     """Write all twelve tables in dependency order; report the row count of each.
@@ -42,10 +61,7 @@ def build_all_layers(spark: SparkSession, raw_hosts: DataFrame, raw_listings: Da
     counts: dict[str, int] = {}
 
     def write_level(models: dict) -> dict[str, DataFrame]:
-        with ThreadPoolExecutor(max_workers=threads) as pool:
-            futures = {name: pool.submit(store.replace, name, df, True) for name, df in models.items()}
-            for name, fut in futures.items():
-                counts[name] = fut.result()
+        counts.update(write_side_by_side(store, models, threads))
         return {name: store.read(name) for name in models}
 
     b = write_level({
@@ -70,13 +86,18 @@ def build_all_layers(spark: SparkSession, raw_hosts: DataFrame, raw_listings: Da
     return counts_frame(spark, {name: counts[name] for name in L.TABLE_ORDER})
 
 
-def stored_layers(store: TableStore) -> dict[str, DataFrame]:
-    """The twelve tables as last written to ``store``."""
-    return {name: store.read(name) for name in L.TABLE_ORDER}
+class StoredLayers:
+    """The tables last written to a store, as attributes with the names that :class:`~staylake.plans.layers.Layers` has."""
 
+    def __init__(self, store: TableStore):
+        self._store = store
 
-def stored_quality_report(store: TableStore) -> DataFrame:
-    """The 33 declared checks over the tables as last written by :func:`build_all_layers`."""
-    from staylake.plans.quality import quality_report
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in L.TABLE_ORDER:
+            raise AttributeError(name)
+        return self._store.read(name)
 
-    return quality_report(stored_layers(store))
+    @property
+    def listing_prices(self) -> DataFrame:
+        """The cheapest table with each listing's id, room type and price."""
+        return self.dim_listings

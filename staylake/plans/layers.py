@@ -146,7 +146,7 @@ def dim_hosts(silver_hosts_df: DataFrame, dim_listings_df: DataFrame) -> DataFra
     joined = silver_hosts_df.join(rollup, "host_id", "left")
     return joined.select(
         "host_id",
-        fill_default("host_name", ANONYMOUS).alias("host_name"),
+        "host_name",
         "is_superhost",
         "host_since",
         "updated_at",
@@ -230,6 +230,11 @@ class Layers:
     def silver_listings(self) -> DataFrame:
         return silver_listings(self.bronze_listings)
 
+    @property
+    def listing_prices(self) -> DataFrame:
+        """The cheapest table with each listing's id, room type and price."""
+        return self.silver_listings
+
     @cached_property
     def silver_reviews(self) -> DataFrame:
         return silver_reviews(self.bronze_reviews)

@@ -31,7 +31,8 @@ def all_sql() -> dict[str, str]:
 
 
 def run_duckdb(name: str, data_dir: str, tables=("raw_hosts", "raw_listings", "raw_reviews", "full_moon_dates",
-                                                 "review_exports", "listing_changes")):
+                                                 "review_exports", "listing_changes", "partner_reviews",
+                                                 "language_words")):
     """Run one report's SQL in DuckDB over ``<data_dir>/<table>.parquet``; returns a list of dicts."""
     import duckdb
 

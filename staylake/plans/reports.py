@@ -483,6 +483,39 @@ def event_lift_by_room_type(sel_reviews: DataFrame, calendar: DataFrame) -> Data
     return agg.withColumn("lift", F.col("event_avg") - F.col("other_avg"))
 
 
+def placebo_test(sel_reviews: DataFrame, calendar: DataFrame, shifts: Sequence[int] = (0, *range(2, 28))) -> DataFrame:
+    """Event figures for the calendar moved by each number of days in ``shifts``, 0 being the real one.
+
+    If calendars that miss the real event days show as large a difference in
+    sentiment between event days and others, the effect looks like chance.
+    Reviews are summed per date first, so what is repeated per shift is a table
+    with one row per calendar day.
+    """
+    s = F.col("sentiment_score")
+    days = sel_reviews.groupBy("review_date").agg(
+        _rows().alias("_n"), F.sum(s).alias("_sum"), F.count(s).alias("_scored"))
+    every = F.array(*[F.lit(int(k)) for k in shifts])
+    event_days = event_window_days(calendar, day_col="_day").select(
+        F.explode(F.transform(every, lambda k: F.struct(k.alias("shift"), F.date_add("_day", k).alias("day")))).alias("_e"))
+    hits = event_days.groupBy(F.col("_e.day").alias("review_date")).agg(F.collect_set("_e.shift").alias("_hits"))
+    dated = days.join(hits, "review_date", "left").select("*", F.explode(every).alias("shift_days"))
+    e = F.coalesce(F.array_contains("_hits", F.col("shift_days")), F.lit(False))
+
+    def mean(of: Column) -> Column:
+        return F.try_divide(F.sum(F.when(of, F.col("_sum"))).cast("double"), F.sum(F.when(of, F.col("_scored"))))
+
+    figures = dated.groupBy("shift_days").agg(
+        F.sum(F.when(e, F.col("_n"))).alias("_events"), F.sum("_n").alias("_all"),
+        mean(e).alias("event_avg"), mean(~e).alias("other_avg"))
+    out = sel_reviews.sparkSession.range(1).select(F.explode(every).alias("shift_days")).join(
+        figures, "shift_days", "left").withColumn("lift", F.col("event_avg") - F.col("other_avg"))
+    real = F.max(F.when(F.col("shift_days") == 0, F.abs("lift"))).over(Window.partitionBy(F.lit(0)))
+    return out.select(
+        "shift_days", F.coalesce("_events", F.lit(0)).cast("bigint").alias("event_reviews"),
+        safe_percent("_events", "_all").alias("event_pct"), "event_avg", "other_avg", "lift",
+        (F.abs("lift") >= real - 1e-9).alias("as_strong"))
+
+
 def event_window_reviews(fact_reviews: DataFrame, calendar: DataFrame, before: int = 0, after: int = 1,
                          event_col: str = "full_moon_date") -> DataFrame:
     """Each review paired with every event whose window ``[d - before, d + after]`` holds its date."""
@@ -494,20 +527,26 @@ def event_window_reviews(fact_reviews: DataFrame, calendar: DataFrame, before: i
     )
 
 
-def listing_recent_activity(dim_listings: DataFrame, silver_reviews: DataFrame, days: int = 365) -> DataFrame:
+def listing_recent_activity(listings: DataFrame, silver_reviews: DataFrame, days: int = 365) -> DataFrame:
     """Per listing row: reviews in the ``days`` up to the latest review date in the data, and recency.
 
     Lifetime review counts cannot tell an active listing from a dormant one;
-    the as-of date is the newest clean review (a scalar subquery), so the
-    report is reproducible for a fixed input.
+    the as-of date is the newest clean review, so the report is reproducible
+    for a fixed input.  All figures come from the counts per listing and date,
+    for which the reviews are read once.
     """
-    as_of = _scalar(silver_reviews, F.max("review_date"))
-    recent = silver_reviews.where(F.col("review_date") > F.date_sub(as_of, days)).groupBy("listing_id").agg(
-        _rows().alias("reviews_last_12m"))
-    out = dim_listings.join(recent, "listing_id", "left")
+    daily = silver_reviews.groupBy("listing_id", "review_date").agg(_rows().alias("n"))
+    # Asking for the counts too keeps this the same aggregation as below, whose shuffle Spark then reuses.
+    as_of = _scalar(daily, F.max(F.when(F.col("n") > 0, F.col("review_date"))))
+    per_listing = daily.groupBy("listing_id").agg(
+        F.sum("n").alias("number_of_reviews"),
+        F.sum(F.when(F.col("review_date") > F.date_sub(as_of, days), F.col("n"))).alias("reviews_last_12m"),
+        F.max("review_date").alias("last_review"))
+    out = listings.select("listing_id", "room_type").join(per_listing, "listing_id", "left")
     n = F.coalesce(F.col("reviews_last_12m"), F.lit(0)).cast("bigint")
     return out.select(
-        "listing_id", "room_type", "number_of_reviews", n.alias("reviews_last_12m"), "last_review",
+        "listing_id", "room_type", F.coalesce("number_of_reviews", F.lit(0)).cast("bigint").alias("number_of_reviews"),
+        n.alias("reviews_last_12m"), "last_review",
         F.datediff(as_of, F.col("last_review")).cast("int").alias("days_since_last_review"),
         (n > 0).alias("is_active"),
     )

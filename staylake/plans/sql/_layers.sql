@@ -63,7 +63,7 @@ host_rollup AS (
   FROM dim_listings GROUP BY host_id
 ),
 dim_hosts AS (
-  SELECT h.host_id, coalesce(h.host_name, 'Anonymous') AS host_name, h.is_superhost, h.host_since, h.updated_at,
+  SELECT h.host_id, h.host_name, h.is_superhost, h.host_since, h.updated_at,
          CAST(coalesce(r.total_listings, 0) AS BIGINT) AS total_listings, r.avg_price, r.total_reviews,
          coalesce(r.total_listings, 0) > 1 AS is_multi_host
   FROM silver_hosts h LEFT JOIN host_rollup r ON h.host_id = r.host_id
@@ -152,4 +152,42 @@ export_lateness AS (
   SELECT *, CAST(strptime(regexp_extract(export_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '%Y-%m-%d') AS DATE)
            AS export_date
   FROM export_loaded
+),
+listing_history AS (
+  WITH entries AS (
+    SELECT id, name, room_type, minimum_nights, host_id, price, updated_at,
+           0 AS entry_rank, CAST(NULL AS BIGINT) AS change_id, false AS deleted
+    FROM raw_listings
+    UNION ALL
+    SELECT DISTINCT id, name, room_type, minimum_nights, host_id, price, updated_at, 1, change_id, op = 'delete'
+    FROM listing_changes
+  ),
+  with_next AS (
+    SELECT *, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at NULLS FIRST, entry_rank, change_id NULLS FIRST) AS valid_to
+    FROM entries
+  )
+  SELECT id,
+         CAST(row_number() OVER (PARTITION BY id ORDER BY updated_at NULLS FIRST, entry_rank, change_id NULLS FIRST) AS INTEGER)
+           AS version_no,
+         change_id, name, room_type, minimum_nights, host_id, price, updated_at AS valid_from, valid_to,
+         valid_to IS NULL AS is_current
+  FROM with_next WHERE NOT deleted
+),
+merged_listings AS (
+  WITH entries AS (
+    SELECT id, listing_url, name, room_type, minimum_nights, host_id, price, updated_at,
+           0 AS entry_rank, CAST(NULL AS BIGINT) AS change_id, false AS deleted
+    FROM raw_listings
+    UNION ALL
+    SELECT DISTINCT id, listing_url, name, room_type, minimum_nights, host_id, price, updated_at,
+           1, change_id, op = 'delete'
+    FROM listing_changes
+  ),
+  ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, entry_rank DESC, change_id DESC NULLS LAST)
+             AS pick
+    FROM entries
+  )
+  SELECT id, listing_url, name, room_type, minimum_nights, host_id, price, updated_at, change_id AS last_change_id
+  FROM ranked WHERE pick = 1 AND NOT deleted
 )

@@ -1,18 +1 @@
-WITH entries AS (
-  SELECT id, name, room_type, minimum_nights, host_id, price, updated_at,
-         0 AS entry_rank, CAST(NULL AS BIGINT) AS change_id, false AS deleted
-  FROM raw_listings
-  UNION ALL
-  SELECT DISTINCT id, name, room_type, minimum_nights, host_id, price, updated_at, 1, change_id, op = 'delete'
-  FROM listing_changes
-),
-with_next AS (
-  SELECT *, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at NULLS FIRST, entry_rank, change_id NULLS FIRST) AS valid_to
-  FROM entries
-)
-SELECT id,
-       CAST(row_number() OVER (PARTITION BY id ORDER BY updated_at NULLS FIRST, entry_rank, change_id NULLS FIRST) AS INTEGER)
-         AS version_no,
-       change_id, name, room_type, minimum_nights, host_id, price, updated_at AS valid_from, valid_to,
-       valid_to IS NULL AS is_current
-FROM with_next WHERE NOT deleted
+SELECT * FROM listing_history

@@ -18,9 +18,12 @@ RAW_SCHEMAS = {
         "change_id bigint, id bigint, op string, listing_url string, name string, room_type string, "
         "minimum_nights int, host_id bigint, price string, updated_at timestamp_ntz"
     ),
+    "partner_reviews": "listing_id bigint, date date, reviewer_name string, comments string",
+    "language_words": "word string, language string",
 }
 
-INPUT_TABLES = tuple(RAW_SCHEMAS)
+# Tables whose rows are counted to verify a load.
+INPUT_TABLES = ("raw_hosts", "raw_listings", "raw_reviews", "full_moon_dates", "review_exports", "listing_changes")
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,9 +2,15 @@
 
 import tempfile
 
+import pytest
+
+from staylake import jobs
 from staylake.plans import layers as L
 from staylake.plans import quality as Q
-from staylake.plans.build import build_all_layers, build_bronze_layer, stored_layers, stored_quality_report
+from staylake.plans.build import StoredLayers, build_all_layers, build_bronze_layer
+from staylake.plans.dashboard import SAMPLE, dashboard_reports
+from staylake.plans.refresh import refresh_gold
+from staylake.sources.raw import RawTables
 from staylake.sources.store import TableStore
 from tests.edge_fixture import tables
 
@@ -21,12 +27,12 @@ def test_rebuild_gives_identical_tables_and_counts(spark):
     raw = tables(spark)
     store = _store(spark)
     first = _sorted(build_all_layers(spark, *raw, store).collect())
-    snapshot = {name: _sorted(df.collect()) for name, df in stored_layers(store).items()}
+    snapshot = {name: _sorted(getattr(StoredLayers(store), name).collect()) for name in L.TABLE_ORDER}
     second = _sorted(build_all_layers(spark, *raw, store).collect())
     assert first == second
     assert [r.table_name for r in build_all_layers(spark, *raw, store).collect()] == L.TABLE_ORDER
-    for name, df in stored_layers(store).items():
-        assert _sorted(df.collect()) == snapshot[name], name
+    for name in L.TABLE_ORDER:
+        assert _sorted(store.read(name).collect()) == snapshot[name], name
     counts = dict((r.table_name, r.row_count) for r in first)
     assert counts["silver_listings"] == 5 and counts["fact_reviews"] == 6 and counts["full_moon_reviews"] == 3
 
@@ -47,4 +53,36 @@ def test_checks_over_stored_tables_equal_checks_over_lazy_layers(spark):
     build_all_layers(spark, *raw, store)
     lazy = L.Layers.from_raw(*raw)
     expected = Q.quality_report({n: getattr(lazy, n) for n in Q.RULES})
-    assert _sorted(stored_quality_report(store).collect()) == _sorted(expected.collect())
+    assert _sorted(jobs.quality_report(spark, store).collect()) == _sorted(expected.collect())
+
+
+def test_published_reports_come_from_stored_tables_and_equal_those_from_raw(spark, sf0001):
+    store = _store(spark)
+    published = jobs.publish_dashboard_reports(spark, sf0001, store)
+    assert published.count() == published.select("report", "row_key", "measure").distinct().count()
+    stored = dashboard_reports(jobs.default_selection(spark, store))
+    for name, report in stored.items():
+        assert all(store.root in path for path in report.inputFiles()), name
+        expected = _sorted(getattr(jobs, name)(spark, sf0001).collect())
+        got = _sorted(store.read(f"report_{name}").collect())
+        assert [[pytest.approx(x) if isinstance(x, float) else x for x in row] for row in expected] == [list(r) for r in got], name
+    reported = {r.report for r in published.select("report").distinct().collect()}
+    assert reported == set(stored) - {SAMPLE}
+    row = published.where("report = 'top_hosts' and row_key = '1' and measure = 'is_superhost'").first()
+    assert row.number is None and row.text in ("true", "false")
+
+
+def test_feeds_in_several_runs_give_the_same_gold_tables_as_in_one(spark, sf0001):
+    raw, base = RawTables(spark, sf0001), jobs.build_layers(spark, sf0001)
+    once, parts = _store(spark), _store(spark)
+    assert refresh_gold(once, base, raw.listing_changes, raw.review_exports)
+    late_first = ["change_id % 2 = 1", "change_id % 3 = 0", "true"]  # the later runs repeat events of the earlier ones
+    for i, some in enumerate(late_first):
+        refresh_gold(parts, base, raw.listing_changes.where(some),
+                     raw.review_exports.where(f"record_no = 0 or record_no % 3 >= {2 - i}"))
+    for name in ("dim_listings", "dim_hosts", "fact_reviews", "full_moon_reviews"):
+        one, several = once.read(name), parts.read(name)
+        assert one.exceptAll(several).isEmpty() and several.exceptAll(one).isEmpty(), name
+    before = parts.current_path("fact_reviews")
+    assert not refresh_gold(parts, base, raw.listing_changes, raw.review_exports)
+    assert parts.current_path("fact_reviews") == before

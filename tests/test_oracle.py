@@ -74,6 +74,11 @@ JOBS = {
     "review_export_daily_quality": jobs.review_export_daily_quality,
     "listing_recent_activity": jobs.listing_recent_activity,
     "host_portfolio_concentration": jobs.host_portfolio_concentration,
+    "full_moon_placebo_test": jobs.full_moon_placebo_test,
+    "review_language_mix": jobs.review_language_mix,
+    "sentiment_driver_terms": jobs.sentiment_driver_terms,
+    "fact_reviews_as_of": jobs.fact_reviews_as_of,
+    "refresh_gold_from_feeds": jobs.refresh_gold_from_feeds,
 }
 # Statements whose job is a stream; they are compared with the stream in the staging tests.
 STREAM_ONLY = {"stream_event_review_counts", "stream_review_exports_to_silver", "stream_listing_changes_upsert"}
