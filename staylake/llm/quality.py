@@ -19,7 +19,7 @@ from operator import eq
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,9 +142,17 @@ def train_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     known = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).groupBy(doc_id).agg(
         F.max(label).cast("double").alias("_label"))
     order = F.xxhash64(doc_id)
-    chosen = known.orderBy(order, doc_id).limit(SAMPLE)
+
+    def may_come_first(size: int) -> Column:
+        """Whether an id's hash is low enough to be among the ``SAMPLE`` lowest of so many, with room to spare."""
+        return order <= min(2**63 - 1, 2**64 * 4 * SAMPLE // max(size, 1) - 2**63)
+
+    # Ids are chosen first, without their texts, so that only the chosen texts ever leave the scan.
+    chosen = known.where(may_come_first(labels.count())).orderBy(order, doc_id).limit(SAMPLE)
+    low = may_come_first(docs.count())
+    others = docs.select(doc_id).where(low).join(known.where(low), doc_id, "left_anti").distinct()
+    others = others.orderBy(order, doc_id).limit(SAMPLE).withColumn("_label", F.lit(None).cast("double"))
     columns = [doc_id, text, lang, source, length]
-    others = docs.select(*columns).join(known, doc_id, "left_anti").orderBy(order, doc_id).limit(SAMPLE)
     schema = T.StructType([T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("content", "metadata")]
                           + [T.StructField("order", T.LongType()), T.StructField("label", T.DoubleType())])
 
@@ -156,17 +164,16 @@ def train_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
                     [pa.array(list(content), pa.list_(pa.float64())), pa.array(list(metadata), pa.list_(pa.float64())),
                      batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)], schema.names)
 
-    def fetched(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        table = rows.select(*columns, order.alias("_order"), "_label").mapInArrow(figures, schema).toPandas()
-        table = table.sort_values("order", kind="stable")
-        return (np.array(table["content"].tolist()).reshape(len(table), 10),
-                np.array(table["metadata"].tolist()).reshape(len(table), HASHED + 2), table["label"].to_numpy())
-
-    content, metadata, y = fetched(docs.select(*columns).join(F.broadcast(chosen), doc_id))
-    if len(set(y)) < 2:
+    sample = docs.select(*columns).join(F.broadcast(chosen.union(others)), doc_id)
+    table = sample.select(*columns, order.alias("_order"), "_label").mapInArrow(figures, schema).toPandas()
+    table = table.sort_values("order", kind="stable")
+    content = np.array(table["content"].tolist()).reshape(len(table), 10)
+    metadata = np.array(table["metadata"].tolist()).reshape(len(table), HASHED + 2)
+    y = table["label"].to_numpy(float)
+    known_y, more = ~np.isnan(y), np.isnan(y)
+    if len(set(y[known_y])) < 2:
         return None
-    more_content, more_metadata, _ = fetched(others.withColumn("_label", F.lit(None).cast("double")))
-    return CoTrained(content, metadata, y, more_content, more_metadata)
+    return CoTrained(content[known_y], metadata[known_y], y[known_y], content[more], metadata[more])
 
 
 def score_quality(docs: DataFrame, model: CoTrained | None, text: str = "text", lang: str = "lang",
