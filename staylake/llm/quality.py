@@ -128,12 +128,9 @@ class CoTrained:
         return tuple(1 / (1 + np.exp(-z)) for z in (logits[:, 0], logits[:, 1], self.combined.logit(logits)))
 
 
-def _features(batch: pa.RecordBatch | pa.Table, text: str, lang: str, source: str, length: str):
-    columns = {c: batch.column(batch.schema.get_field_index(c)) for c in (text, lang, source, length)}
-    content = np.array([content_features(t.as_py()) for t in columns[text]])
-    metadata = np.array([metadata_features(*(x.as_py() for x in row))
-                         for row in zip(columns[lang], columns[source], columns[length])])
-    return content, metadata
+def _features(texts: pa.Array, *metadata: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return (np.array([content_features(t.as_py()) for t in texts]),
+            np.array([metadata_features(*(x.as_py() for x in row)) for row in zip(*metadata)]))
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -159,7 +156,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                content, metadata = _features(batch, text, lang, source, length)
+                content, metadata = _features(*batch.columns[1:5])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(content), pa.list_(pa.float64())), pa.array(list(metadata), pa.list_(pa.float64())),
                      batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)], schema.names)
@@ -184,19 +181,19 @@ def score_quality(docs: DataFrame, model: CoTrained | None, text: str = "text",
     repeated rows get equal scores; columns already so named are replaced, and
     others pass through.  Without a model every document scores 1.
     """
-    names = [prefix + name for name in ("content_quality", "metadata_quality", "quality")]
-    docs = docs.drop(*names)
-    schema = T.StructType([*docs.schema, *(T.StructField(n, T.DoubleType()) for n in names)])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ones = np.ones(batch.num_rows)
-            found = (ones, ones, ones)
-            if model and batch.num_rows:
-                found = model.scores(*_features(batch, text, lang, source, length))
-            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)], schema.names)
-
-    return docs.mapInArrow(score, schema)
+    names = ["content_quality", "metadata_quality", "quality"]
+    if model is None:
+        return docs.withColumns({prefix + name: F.lit(1.0) for name in names})
+
+    # A function of columns, so that only its three figures come back from Python, not the texts.
+    @F.arrow_udf(T.StructType([T.StructField(name, T.DoubleType()) for name in names]))
+    def score(texts: pa.Array, langs: pa.Array, sources: pa.Array, lengths: pa.Array) -> pa.Array:
+        found = model.scores(*_features(texts, langs, sources, lengths)) if len(texts) else [np.zeros(0)] * 3
+        return pa.StructArray.from_arrays([pa.array(x) for x in found], names)
+
+    scores = max(docs.columns, key=len) + "_"  # longer than any name there is
+    scored = docs.drop(*(prefix + name for name in names)).withColumn(scores, score(text, lang, source, length))
+    return scored.withColumns({prefix + name: F.col(scores)[name] for name in names}).drop(scores)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
