@@ -135,3 +135,16 @@ def test_repeated_lines_match_brute_force(spark):
         left = None if text is None else "\n".join(x for at, x in enumerate(text.split("\n")) if at not in expected[i])
         assert clean[i] == left
     assert repeated_lines(table.where("doc_id < 0")).count() == 0
+
+
+def test_repeated_lines_with_tabs_and_carriage_returns(spark):
+    texts = ["One short line\r\n\r\nname\tprice\tcity\tstreet\n \t\r", "One short line\n\r\n\r\nname price\x0bcity\fstreet"]
+    found = {r.doc_id: sorted(r.repeated) for r in repeated_lines(documents(spark, texts)).collect()}
+    assert found == {0: [], 1: [0, 3]}
+    clean = {r.doc_id: r.text for r in without_repeated_lines(documents(spark, texts)).collect()}
+    assert clean == {0: texts[0], 1: "\r\n\r"}
+
+
+def test_repeated_lines_tell_words_with_equal_half_codes_apart(spark):
+    texts = ["one two three word32087", "one two three word111816"]  # the last words' hashes end in the same 32 bits
+    assert [r.repeated for r in repeated_lines(documents(spark, texts)).collect()] == [[], []]
