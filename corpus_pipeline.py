@@ -18,10 +18,15 @@ from staylake.llm.simhash import near_duplicates
 from staylake.llm.tables import corpus_table, stored
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """``docs`` without the ids that ``judged`` (doc_id, kept) never keeps; rows without an id stay."""
-    dropped = judged.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept").select("doc_id")
-    return docs.join(stored(dropped, "dropped-documents"), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, stored with a number for each row, and the name of that column."""
+    row = max(docs.columns, key=len) + "_"  # longer than any name there is
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
+
+
+def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows numbered in ``dropped``, and without the numbers."""
+    return docs.join(stored(dropped, "dropped-documents"), row, "left_anti").drop(row)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,13 +36,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of equal texts: the one with the largest id."""
-    return _without(docs, exact_duplicates(docs, keep="largest"))
+    """One row of each group of equal texts: one with the largest id."""
+    docs, row = _numbered(docs)
+    key = F.struct(F.col("doc_id").isNotNull().alias("named"), "doc_id", F.col(row).alias("row"))
+    judged = exact_duplicates(docs.select(key.alias("key"), "text"), "key", keep="largest")
+    return _without(docs, row, judged.where("not kept").select(F.col("key.row").alias(row)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicate texts: the one with the smallest id."""
-    return _without(docs, near_duplicates(docs).withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    """One row of each group of near-duplicate texts: one with the smallest id."""
+    docs, row = _numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    judged = near_duplicates(docs.select(key.alias("key"), "text"), "key")
+    return _without(docs, row, judged.where("key.row <> component_id.row").select(F.col("key.row").alias(row)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
