@@ -3,14 +3,15 @@
 import datetime as dt
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from staylake.llm import ppm
+from staylake.llm import licenses, ppm
 from staylake.llm.bpe import codec, decode_ids, default_vocabulary, encode_texts
-from staylake.llm.licenses import MIT, known_licenses, scan_licenses
+from staylake.llm.licenses import MIT, known_licenses, scan_licenses, stated_licenses
 from staylake.llm.packing import pack_documents
 from staylake.llm.quality import score_quality, train_quality
 from staylake.llm.revisits import canonical_url, resolve_revisits
@@ -137,6 +138,31 @@ def test_license_texts_match_despite_variants(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (6, "all-rights-reserved")}
 
 
+def test_common_licenses_and_their_headers_are_known(spark):
+    folder = Path(licenses.__file__).with_name("license_texts")
+    texts = {path.stem: path.read_text() for path in folder.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    texts["BSD-3-Clause"] = "\n\n".join([
+        "BSD 3-Clause License", "Copyright (c) 2021, Someone", licenses.BSD_GRANT,
+        *(f"{i}. {c}" for i, c in enumerate(licenses.BSD_CONDITIONS, 1)), licenses.BSD_DISCLAIMER,
+    ]).format(owner="copyright holder", owners="COPYRIGHT HOLDERS", liable="COPYRIGHT OWNER")
+    header = """#!/bin/sh
+#
+# Copyright 2020 Someone
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     https://www.apache.org/licenses/LICENSE-2.0
+#
+echo done"""
+    table = spark.createDataFrame([*texts.items(), ("header", header), ("none", None)], "doc_id string, text string")
+    found = {r.doc_id: r for r in stated_licenses(table).collect()}
+    assert {name: found[name].license_text for name in texts} == {name: name for name in texts}
+    assert (found["header"].license_text, found["header"].notices, found["header"].line_numbers) == (None, ["Apache-2.0"], [2])
+    assert (found["none"].license_text, found["none"].notices) == (None, [])
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda hour, minute=0: dt.datetime(2024, 1, 1 + hour // 24, hour % 24, minute)
     tag = lambda value, **more: {"ETag": value, **more}
