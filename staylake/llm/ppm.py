@@ -1,9 +1,9 @@
 """Language-model scores by prediction by partial matching (PPM).
 
 The model predicts a text byte by byte.  The trie of contexts counts which
-byte followed the last bytes of a word, up to ``order`` of them; the white
-space before a word begins its context and the white space after it is
-predicted as the word's end.  A byte is looked for in the longest context
+byte followed the last ``order`` bytes of the text and fewer, across words;
+white space between words is one space, and a text begins as if after spaces.
+A byte is looked for in the longest context
 first; if it was never seen there, the model escapes to the next shorter one,
 leaving out the bytes that the longer one has seen.  Escape method D: a byte
 seen c times among n gets (c - 1/2) / n, an escape gets half the number of
@@ -14,8 +14,9 @@ There is one such model of all training texts, and one for each kind of text
 model gives it and what its own kind's model does, times that kind's share.
 
 Nothing of the model is sent to every task.  Texts are read once, in blocks of
-bounded size, each with its own list of distinct words; counts are summed over
-the corpus, and each block gets back only what its words need.
+bounded size, each with its own lists of distinct words and of distinct bytes
+with their contexts; counts are summed over the corpus, and each block gets
+back only what its texts need.
 """
 
 from __future__ import annotations
@@ -39,12 +40,15 @@ ORDER = 5
 #: Possible bytes: all but the six white-space ones, and the end of a word.
 SYMBOLS = 251
 
-#: The end of a word, and of the white space before it, as a byte.
-END = 0x20
-
 #: A block ends with the document that brings it to so many words.
 BLOCK_WORDS = 4_000_000
 
+#: Bytes with contexts are counted in parts of at least so many, to bound the memory for sorting them.
+PART = 2_000_000
+
+#: Contexts are dealt by their last two bytes to so many groups for each model.
+GROUPS = 1024
+
 #: Kinds of text are hashed to so many models; the common model has the number after the last.
 KINDS = 64
 
@@ -52,63 +56,61 @@ KINDS = 64
 SMOOTHING = 0.1
 
 
-def word_grams(words: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each predicted byte of each word with its context, packed into one number, and where each word's begin.
+def text_grams(words: list[bytes], order: int) -> np.ndarray:
+    """Each byte of a text, given as its words, with its context, packed into one number.
 
     The lowest eight bits hold the byte, the next ones its context, nearest first.
     """
-    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    starts = np.cumsum(sizes) - sizes
-    at = np.arange(1, len(data))
-    known = at - np.repeat(starts, sizes)
-    grams = data[1:].copy()
+    data = np.frombuffer(b" " * order + b" ".join(words) + b" ", np.uint8).astype(np.int64)
+    grams = data[order:].copy()
     for back in range(1, order + 1):
-        inside = known >= back
-        grams[inside] |= data[at[inside] - back] << (8 * back)
-    return grams, starts
+        grams |= data[order - back:len(data) - back] << (8 * back)
+    return grams
+
+
+def sum_counts(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams in order, and the sum of each one's counts."""
+    distinct, which = np.unique(np.concatenate(grams), return_inverse=True)
+    return distinct, np.bincount(which, np.concatenate(counts), len(distinct)).astype(np.int64)
 
 
-def gram_scores(grams: np.ndarray, counts: np.ndarray, singles: np.ndarray, order: int) -> np.ndarray:
+def gram_scores(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray, order: int) -> np.ndarray:
     """Log10 probability of each distinct gram's byte in its context.
 
-    ``grams`` holds all those with the same last context byte, so that contexts
-    are counted here; ``singles`` counts each byte without any context.
+    ``grams`` holds all those that share their last two context bytes with any
+    of them, so that longer contexts are counted here; ``pairs`` counts each
+    byte (column) after each single byte (row) in the whole model.
     """
-    byte, n = grams & 0xFF, len(grams)
-    length = np.full(n, order)
-    for back in range(order, 0, -1):
-        length[grams >> (8 * back) & 0xFF == END] = back
+    byte, last, n = grams & 0xFF, grams >> 8 & 0xFF, len(grams)
+    singles, follows = pairs.sum(0), pairs > 0
     score, searching = np.zeros(n), np.ones(n, bool)
     excluded, distinct_above, longer = np.zeros(n), np.zeros(n), None
     for size in range(order, -1, -1):
-        has = length >= size
-        rows = np.flatnonzero(has)
-        if not len(rows):
-            continue
-        count, total, distinct = np.zeros(n), np.zeros(n), np.zeros(n)
-        _, one, gram = np.unique(grams[rows] & ((1 << 8 * (size + 1)) - 1), return_index=True, return_inverse=True)
-        _, context = np.unique(grams[rows[one]] >> 8 & ((1 << 8 * size) - 1), return_inverse=True)
-        if size:
-            of_gram = np.bincount(gram, counts[rows])
-            total[rows] = np.bincount(context, of_gram)[context[gram]]
-            distinct[rows] = np.bincount(context, of_gram > 0)[context[gram]]
+        if size > 1:
+            _, one, gram = np.unique(grams & ((1 << 8 * (size + 1)) - 1), return_index=True, return_inverse=True)
+            _, context = np.unique(grams[one] >> 8 & ((1 << 8 * size) - 1), return_inverse=True)
+            of_gram = np.bincount(gram, counts)
+            count, total = of_gram[gram], np.bincount(context, of_gram)[context[gram]]
+            distinct = np.bincount(context, of_gram > 0)[context[gram]]
+        elif size:
+            count, total, distinct = pairs[last, byte], pairs.sum(1)[last], follows.sum(1)[last]
         else:
-            of_gram = singles[byte[rows[one]]]
-            total[rows], distinct[rows] = singles.sum(), (singles > 0).sum()
-        count[rows] = of_gram[gram]
-        if longer:
-            above, first, above_context, above_gram, seen = longer
-            excluded[above] = np.bincount(above_context, count[first] * seen)[above_context[above_gram]]
+            count, total, distinct = singles[byte], np.full(n, singles.sum()), np.full(n, (singles > 0).sum())
+            if order:
+                excluded = (follows @ singles)[last]
+        if longer and size:
+            first, above_context, above_gram, seen = longer
+            excluded = np.bincount(above_context, count[first] * seen)[above_context[above_gram]]
         rest, fresh = total - excluded, distinct - distinct_above
-        active = searching & has & (rest > 0)
+        active = searching & (rest > 0)
         found = active & (count > 0)
         missed = active & ~found
         score[found] += np.log10((count[found] - 0.5) / rest[found])
         score[missed] += np.log10(fresh[missed] / (2 * rest[missed]))
         searching &= ~found
         distinct_above = distinct
-        longer = (rows, rows[one], context, gram, of_gram > 0)
+        if size > 1:
+            longer = (one, context, gram, of_gram > 0)
     score[searching] -= np.log10(SYMBOLS - distinct_above[searching])
     return score
 
@@ -128,15 +130,35 @@ class _Block:
         self.documents.append((key, trains, np.fromiter(map(self.number.__getitem__, tokens), "<i4", len(tokens))))
         return len(tokens)
 
+    def grams(self, words: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct grams of all documents, in order, and how often each occurs in those that train."""
+        found, waiting = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], {True: [], False: []}
+
+        def count(trains: bool) -> None:
+            if waiting[trains]:
+                distinct, times = np.unique(np.concatenate(waiting[trains]), return_counts=True)
+                found.append((distinct, times * trains))
+                waiting[trains].clear()
+
+        size = 0
+        for _, trains, numbers in self.documents:
+            waiting[trains].append(text_grams([words[i] for i in numbers.tolist()], order))
+            size += len(waiting[trains][-1])
+            if size >= PART:
+                count(True)
+                count(False)
+                found, size = [sum_counts(*zip(*found))], 0
+        count(True)
+        count(False)
+        return sum_counts(*zip(*found))
+
     def rows(self, block: int, order: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         words = list(self.number)
         counts = np.zeros(len(words), np.int64)
         for _, trains, numbers in self.documents:
             if trains:
                 np.add.at(counts, numbers, 1)
-        grams, starts = word_grams(words, order)
-        distinct, which = np.unique(grams, return_inverse=True)
-        times = np.bincount(which, np.repeat(counts, np.diff(np.append(starts, len(grams)))), len(distinct))
+        distinct, times = self.grams(words, order)
 
         def batch(size: int, **columns) -> pa.RecordBatch:
             columns["block"] = np.full(size, block)
@@ -145,7 +167,7 @@ class _Block:
                 schema=schema)
 
         yield batch(len(words), word=words, number=np.arange(len(words)), count=counts)
-        yield batch(len(distinct), model=np.full(len(distinct), self.kind), gram=distinct, count=times.astype(np.int64))
+        yield batch(len(distinct), model=np.full(len(distinct), self.kind), gram=distinct, count=times)
         for i in range(0, len(self.documents), 1000):
             keys, trains, numbers = zip(*self.documents[i:i + 1000])
             yield batch(len(keys), model=np.full(len(keys), self.kind), id=keys, trains=trains,
@@ -210,16 +232,19 @@ def score_texts(docs: DataFrame, trains: Column, kind: Column, doc_id: str = "do
     common = asked.groupBy("gram").agg(F.sum("count").alias("count")).select(
         F.lit(KINDS).cast("long").alias("model"), "gram", "count")
     grams = stored(special.union(common), "gram-counts")
-    singles = np.zeros((KINDS + 1, 256))
-    for row in grams.groupBy("model", F.col("gram").bitwiseAND(0xFF).alias("byte")).agg(F.sum("count").alias("n")).collect():
-        singles[row.model, row.byte] = row.n  # one row for each model and byte at most
+    # At most one row for each model and two bytes.
+    after = grams.groupBy("model", F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("count").alias("n")).toPandas()
+    pairs = {}
+    for model, found in after.groupby("model"):
+        pairs[model] = np.zeros(1 << 16)
+        pairs[model][found["pair"].to_numpy()] = found["n"]
 
     def predict(group: pd.DataFrame) -> pd.DataFrame:
-        scores = gram_scores(group["gram"].to_numpy(), group["count"].to_numpy(), singles[group["model"].iloc[0]], order)
+        scores = gram_scores(group["gram"].to_numpy(), group["count"].to_numpy(), pairs[group["model"].iloc[0]].reshape(256, 256), order)
         return group[["model", "gram"]].assign(score=scores)
 
-    last_byte = F.shiftright("gram", 8).bitwiseAND(0xFF)
-    scores = stored(grams.groupBy("model", last_byte).applyInPandas(predict, "model long, gram long, score double"),
+    last_bytes = F.pmod(F.xxhash64(F.shiftright("gram", 8).bitwiseAND(0xFFFF)), F.lit(GROUPS))
+    scores = stored(grams.groupBy("model", last_bytes).applyInPandas(predict, "model long, gram long, score double"),
                     "gram-scores")
 
     both = stored(scores.where(F.col("model") < KINDS).join(
@@ -233,16 +258,16 @@ def score_texts(docs: DataFrame, trains: Column, kind: Column, doc_id: str = "do
     def score(documents: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         is_word = known["word"].notna()
         listed, grams = known[is_word].sort_values("key"), known[~is_word].sort_values("key")
-        grams_of, starts = word_grams(listed["word"].tolist(), order)
-        at = np.searchsorted(grams["key"].to_numpy(), grams_of)
+        word, gram = listed["word"].tolist(), grams["key"].to_numpy()
+        common, special = grams["value"].to_numpy(), grams["special"].to_numpy()
         count = listed["value"].to_numpy()
         base = np.log10(count + SMOOTHING) - per_token
-        common, special = (np.add.reduceat(grams[c].to_numpy()[at], starts) for c in ("value", "special"))
         rows = []
         for row in documents.itertuples():
             number = np.frombuffer(row.numbers, "<i4")
+            at = np.searchsorted(gram, text_grams([word[i] for i in number.tolist()], order))
             rows.append((row.id, row.trains, len(number), int((count[number] > 0).sum()), totals.tokens,
-                         base[number].sum(), common[number].sum(), special[number].sum() + row.share))
+                         base[number].sum(), common[at].sum(), special[at].sum() + row.share))
         return pd.DataFrame(rows, columns=result.names)
 
     result = T.StructType([

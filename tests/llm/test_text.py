@@ -57,18 +57,18 @@ def test_packing_loses_no_token_and_pads_little(spark):
     assert pack_documents(table.where("doc_id < 0"), path).count() == 0
 
 
-def brute_force_ppm(words, counts, order):
-    """Log10 probability of each word by walking from the longest context to the shortest."""
+def brute_force_ppm(texts, training, order):
+    """Log10 probability of each text by walking from the longest context to the shortest."""
     trie = defaultdict(lambda: defaultdict(int))
-    steps = lambda w: [((b" " + w)[max(0, i + 1 - order):i + 1], (w + b" ")[i]) for i in range(len(w) + 1)]
-    for word, n in counts.items():
-        for context, byte in steps(word):
+    steps = lambda t: [((b" " * order + t)[i:i + order], t[i]) for i in range(len(t))]
+    for text in training:
+        for context, byte in steps(text):
             for start in range(len(context) + 1):
-                trie[context[start:]][byte] += n
-    result = {}
-    for word in words:
+                trie[context[start:]][byte] += 1
+    result = []
+    for text in texts:
         score = 0.0
-        for context, byte in steps(word):
+        for context, byte in steps(text):
             excluded = set()
             for start in range(len(context) + 1):
                 seen = {b: n for b, n in trie[context[start:]].items() if b not in excluded and n}
@@ -82,12 +82,12 @@ def brute_force_ppm(words, counts, order):
                 excluded |= set(seen)
             else:
                 score -= np.log10(ppm.SYMBOLS - len(excluded))
-        result[word] = score
+        result.append(score)
     return result
 
 
 def test_scores_match_a_brute_force_trie(spark):
-    texts = ["the cat sat", "The hat", "that cat", None, "", "a theatre", "zebra", "the the the"]
+    texts = ["the cat sat", "The hat", "that cat", None, "", "a theatre", "zebra", "the the the", "sat the cat"]
     table = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in ppm.score_texts(table, F.col("doc_id") < 5, F.lit("en"), order=3).collect()}
     tokens = [(t or "").lower().encode().split() + [b""] for t in texts]
@@ -95,13 +95,15 @@ def test_scores_match_a_brute_force_trie(spark):
     for own in tokens[:5]:
         for w in own:
             counts[w] += 1
-    words = brute_force_ppm({w for own in tokens for w in own}, counts, 3)
+    running = [b" ".join(own) + b" " for own in tokens]
+    scores = brute_force_ppm(running, running[:5], 3)
     total = sum(counts.values())
     for i, own in enumerate(tokens):
-        assert np.isclose(found[i].score, sum(words[w] for w in own))  # both models saw the same texts
+        assert np.isclose(found[i].score, scores[i])  # both models saw the same texts
         assert np.isclose(found[i].base_score, sum(np.log10((counts.get(w, 0) + .1) / (total + .1 * (len(counts) + 1)))
                                                    for w in own))
         assert (found[i].n_tokens, found[i].train_tokens) == (len(own), total)
+    assert found[0].score > found[8].score + 0.1  # the same words in another order
     assert ppm.score_texts(table.where("doc_id < 0"), F.lit(True), F.lit(None)).count() == 0
 
 
