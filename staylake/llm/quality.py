@@ -145,7 +145,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
         return order <= min(2**63 - 1, 2**64 * 4 * SAMPLE // max(size, 1) - 2**63)
 
     # Ids are chosen first, without their texts, so that only the chosen texts ever leave the scan.
-    chosen = known.where(may_come_first(labels.count())).orderBy(order, doc_id).limit(SAMPLE)
+    chosen = known.where(may_come_first(known.count())).orderBy(order, doc_id).limit(SAMPLE)
     low = may_come_first(docs.count())
     others = docs.select(doc_id).where(low).join(known.where(low), doc_id, "left_anti").distinct()
     others = others.orderBy(order, doc_id).limit(SAMPLE).withColumn("_label", F.lit(None).cast("double"))

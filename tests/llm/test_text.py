@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from staylake.llm import licenses, ppm
+from staylake.llm import licenses, ppm, quality
 from staylake.llm.bpe import codec, decode_ids, default_vocabulary, encode_texts
 from staylake.llm.licenses import MIT, known_licenses, scan_licenses, stated_licenses
 from staylake.llm.packing import pack_documents
@@ -123,6 +123,14 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert right > 0.95
 
 
+def test_few_quality_labels_among_many_rows_are_all_used(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE", 20)
+    docs = spark.range(4000).selectExpr("id as doc_id", "if(id % 2 = 0, 'Fine words', 'BAD $$$') as text",
+                                        "'en' as lang", "'s' as source", "10L as n_chars")
+    labels = docs.selectExpr("doc_id", "if(doc_id < 10, cast(doc_id % 2 = 0 as int), null) as quality")
+    assert train_quality(docs, labels) is not None
+
+
 def test_quality_of_odd_rows(spark):
     rows = [(1, None, None, None, None), (1, "", "en", "s", 0), (None, "Fine words here.", "en", "s", -3)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
