@@ -7,7 +7,8 @@ them to the other as training rows.  At the end a third, small regression on
 labelled rows that neither has seen weighs the two views against each other
 and calibrates the result.
 
-Fitting uses at most ``SAMPLE`` labelled and as many unlabelled documents;
+Fitting uses at most ``SAMPLE`` labelled documents.  In each round all
+unlabelled ones are judged, and the surest of the whole corpus are handed over;
 every document is scored, over its whole text.
 """
 
@@ -23,12 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylake.llm.tables import corpus_table
+from staylake.llm.tables import corpus_table, stored
 
-#: Most labelled, and most unlabelled, documents used for fitting.
+#: Most labelled documents used for fitting.
 SAMPLE = 20_000
 
-#: Rounds of exchanged pseudo-labels, the share of the pool handed over per class and round, and how sure it must be.
+#: Rounds of exchanged pseudo-labels, the share of the unlabelled documents handed over per class and round
+#: (of at most ``SAMPLE``, so that the fit stays small), and how sure it must be.
 ROUNDS = 3
 SHARE = 0.05
 SURE = 0.95
@@ -36,6 +38,9 @@ SURE = 0.95
 #: Documents with a lower probability of being good are rejected.
 MIN_QUALITY = 0.5
 
+#: Columns with the figures that each classifier sees.
+VIEWS = ("content", "metadata")
+
 #: Metadata values are hashed to so many columns.
 HASHED = 64
 
@@ -93,28 +98,51 @@ class Logistic:
         return np.clip(self._columns(x) @ self.weights, -30, 30)
 
 
+class Unlabelled:
+    """All unlabelled documents' figures, of which each view is handed those that the other is surest about."""
+
+    def __init__(self, figures: DataFrame):
+        self.figures = stored(figures.withColumn("row", F.monotonically_increasing_id()), "unlabelled-documents")
+        self.share = int(SHARE * min(self.figures.count(), SAMPLE))
+        self.taken = [set(), set()]
+
+    def surest(self, model: Logistic, teacher: int, label: int) -> np.ndarray:
+        """The other view's figures of the documents most surely of this label that it has not been handed yet."""
+        if not self.share:
+            return np.zeros(0)
+        seen, other = VIEWS[teacher], VIEWS[1 - teacher]
+        taken = self.taken[1 - teacher]
+
+        @F.arrow_udf(T.DoubleType())
+        def logit(figures: pa.Array) -> pa.Array:
+            return pa.array(model.logit(np.array(figures.to_pylist())) if len(figures) else np.zeros(0))
+
+        sure = logit(seen) if label else -logit(seen)
+        found = (self.figures.select("row", "order", other, sure.alias("sure"))
+                 .where(F.col("sure") > float(np.log(SURE / (1 - SURE))))
+                 .orderBy(F.desc("sure"), "order", "row").limit(self.share + len(taken)).collect())
+        fresh = [r for r in found if r.row not in taken][:self.share]
+        taken.update(r.row for r in fresh)
+        return np.array([r[other] for r in fresh])
+
+
 class CoTrained:
     """The two classifiers and their combination; ``y`` is 1 for good documents."""
 
-    def __init__(self, content: np.ndarray, metadata: np.ndarray, y: np.ndarray,
-                 more_content: np.ndarray, more_metadata: np.ndarray):
+    def __init__(self, content: np.ndarray, metadata: np.ndarray, y: np.ndarray, unlabelled: Unlabelled):
         held = np.arange(len(y)) % 4 == 0
         if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
             held = np.zeros(len(y), bool)  # too few labels to keep some apart
-        views, pools = (content, metadata), (more_content, more_metadata)
-        rows = [[v[~held]] for v in views]
+        rows = [[v[~held]] for v in (content, metadata)]
         labels = [[y[~held]], [y[~held]]]
-        free = [np.ones(len(more_content), bool), np.ones(len(more_content), bool)]
         for _ in range(ROUNDS):
             self.models = [Logistic(np.concatenate(r), np.concatenate(t)) for r, t in zip(rows, labels)]
             for teacher, pupil in ((0, 1), (1, 0)):
-                logit = self.models[teacher].logit(pools[teacher]) if len(pools[teacher]) else np.zeros(0)
-                for label, sure in ((1, logit), (0, -logit)):
-                    at = np.flatnonzero(free[pupil] & (sure > np.log(SURE / (1 - SURE))))
-                    at = at[np.argsort(-sure[at], kind="stable")][:int(SHARE * len(logit))]
-                    rows[pupil].append(pools[pupil][at])
-                    labels[pupil].append(np.full(len(at), label))
-                    free[pupil][at] = False
+                for label in (1, 0):
+                    more = unlabelled.surest(self.models[teacher], teacher, label)
+                    if len(more):
+                        rows[pupil].append(more)
+                        labels[pupil].append(np.full(len(more), label))
         self.models = [Logistic(np.concatenate(r), np.concatenate(t)) for r, t in zip(rows, labels)]
         judged = held if held.any() else ~held
         self.combined = Logistic(self._logits(content[judged], metadata[judged]), y[judged])
@@ -144,33 +172,24 @@ def train_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
         """Whether an id's hash is low enough to be among the ``SAMPLE`` lowest of so many, with room to spare."""
         return order <= min(2**63 - 1, 2**64 * 4 * SAMPLE // max(size, 1) - 2**63)
 
-    # Ids are chosen first, without their texts, so that only the chosen texts ever leave the scan.
     chosen = known.where(may_come_first(known.count())).orderBy(order, doc_id).limit(SAMPLE)
-    low = may_come_first(docs.count())
-    others = docs.select(doc_id).where(low).join(known.where(low), doc_id, "left_anti").distinct()
-    others = others.orderBy(order, doc_id).limit(SAMPLE).withColumn("_label", F.lit(None).cast("double"))
-    columns = [doc_id, text, lang, source, length]
-    schema = T.StructType([T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("content", "metadata")]
-                          + [T.StructField("order", T.LongType()), T.StructField("label", T.DoubleType())])
+    schema = T.StructType([docs.schema[doc_id], *(T.StructField(c, T.ArrayType(T.DoubleType())) for c in VIEWS)])
 
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                content, metadata = _features(*batch.columns[1:5])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(content), pa.list_(pa.float64())), pa.array(list(metadata), pa.list_(pa.float64())),
-                     batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)], schema.names)
+                found = [pa.array(list(x), pa.list_(pa.float64())) for x in _features(*batch.columns[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *found], schema.names)
 
-    sample = docs.select(*columns).join(F.broadcast(chosen.union(others)), doc_id)
-    table = sample.select(*columns, order.alias("_order"), "_label").mapInArrow(figures, schema).toPandas()
+    # Texts are read once; only their figures are joined and sorted.
+    every = stored(docs.select(doc_id, text, lang, source, length).mapInArrow(figures, schema), "document-figures")
+    table = every.join(F.broadcast(chosen), doc_id).select(*VIEWS, order.alias("order"), "_label").toPandas()
     table = table.sort_values("order", kind="stable")
-    content = np.array(table["content"].tolist()).reshape(len(table), 10)
-    metadata = np.array(table["metadata"].tolist()).reshape(len(table), HASHED + 2)
-    y = table["label"].to_numpy(float)
-    known_y, more = ~np.isnan(y), np.isnan(y)
-    if len(set(y[known_y])) < 2:
+    y = table["_label"].to_numpy(float)
+    if len(set(y)) < 2:
         return None
-    return CoTrained(content[known_y], metadata[known_y], y[known_y], content[more], metadata[more])
+    unlabelled = Unlabelled(every.join(known, doc_id, "left_anti").select(*VIEWS, order.alias("order")))
+    return CoTrained(*(np.array(table[c].tolist()) for c in VIEWS), y, unlabelled)
 
 
 def score_quality(docs: DataFrame, model: CoTrained | None, text: str = "text", lang: str = "lang",

@@ -131,6 +131,20 @@ def test_few_quality_labels_among_many_rows_are_all_used(spark, monkeypatch):
     assert train_quality(docs, labels) is not None
 
 
+def test_the_surest_of_all_unlabelled_documents_are_handed_over(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE", 40)
+    rng = np.random.default_rng(5)
+    figures = [(rng.normal(size=2).tolist(), [float(i)], i) for i in range(3000)]
+    pool = quality.Unlabelled(spark.createDataFrame(figures, "content array<double>, metadata array<double>, order long"))
+    x = rng.normal(size=(200, 2))
+    model = quality.Logistic(x, (x[:, 0] > 0).astype(float))
+    logit = model.logit(np.array([f[0] for f in figures]))
+    best = np.argsort(-logit, kind="stable")
+    assert pool.surest(model, 0, 1)[:, 0].tolist() == best[:2].tolist()
+    assert pool.surest(model, 0, 1)[:, 0].tolist() == best[2:4].tolist()
+    assert pool.surest(model, 0, 0)[:, 0].tolist() == best[::-1][:2].tolist()
+
+
 def test_quality_of_odd_rows(spark):
     rows = [(1, None, None, None, None), (1, "", "en", "s", 0), (None, "Fine words here.", "en", "s", -3)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
