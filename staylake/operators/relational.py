@@ -27,6 +27,11 @@ BROADCAST_MAX_BYTES = 256 << 20
 DECOMPRESSED = 8
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's present estimate of the size of ``df``, without running a job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast if the optimizer's present estimate of its size is small.
 
@@ -35,8 +40,7 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> D
     Spark plans a shuffle join, which adaptive execution may still turn into a
     broadcast once the side's true size is known.
     """
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(df) if estimate * DECOMPRESSED <= max_bytes else df
+    return F.broadcast(df) if estimated_bytes(df) * DECOMPRESSED <= max_bytes else df
 
 
 def join_semi_selection(fact: DataFrame, selected: DataFrame, key: str) -> DataFrame:

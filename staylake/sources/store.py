@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 _SUCCESS = "_SUCCESS"
 
+#: Folder of the files of tables in parts, and ending of versions that only list them (see staylake.sources.parts).
+PARTED = "_parts"
+
 
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared scratch folder: ``spark.checkpoint.dir``.
@@ -33,17 +36,6 @@ def shared_work_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The SparkContext's checkpoint folder; when none is set, one under the shared scratch folder."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    path = f"{shared_work_dir(spark)}/staylake/checkpoints"
-    sc.setCheckpointDir(path)
-    return path
-
-
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared scratch folder for one job run."""
     return f"{shared_work_dir(spark)}/staylake/{label}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
@@ -78,6 +70,10 @@ class TableStore:
                 return path
         return None
 
+    def folder_names(self, path: str) -> list[str]:
+        """Names of the folders right below a folder of the store."""
+        return [s.getPath().getName() for s in self._fs.listStatus(self._Path(f"{self.root}/{path}")) if s.isDirectory()]
+
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
@@ -93,6 +89,10 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} not found under {self.root}")
+        if path.endswith(PARTED):
+            from staylake.sources.parts import PartedTable
+
+            return PartedTable(self, name).read()
         return self.spark.read.parquet(path)
 
     def replace(self, name: str, df: DataFrame, count: bool = False) -> int | None:
