@@ -71,11 +71,6 @@ class Selection:
         return R.selected_event_reviews(self.layers.full_moon_reviews, self.listing_ids, self.room_types)
 
 
-def apply_selection(layers: L.Layers | StoredLayers, room_types=(), price_range=None) -> Selection:
-    """Apply the report filters to the listings and carry them over to both review tables."""
-    return Selection(layers, room_types, price_range)
-
-
 def default_selection(spark: SparkSession, data_dir: str | TableStore) -> Selection:
     return Selection(build_layers(spark, data_dir))
 

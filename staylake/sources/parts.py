@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from staylake.sources.store import PARTED, TableStore
 
@@ -48,11 +48,17 @@ class PartedTable:
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The rows of some parts, or of all."""
+        return self.read_with_part(parts).drop(PART)
+
+    def read_with_part(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some parts, or of all, with the column ``_part``."""
         chosen = self.folders if parts is None else [p for p in parts if p in self.folders]
+        schema = StructType([*self.schema.fields, StructField(PART, LongType())])
         paths = [f"{self.store.root}/{folder}/{PART}={p}" for p in chosen for folder in self.folders[p]]
         if not paths:
-            return self.store.spark.createDataFrame([], self.schema)
-        return self.store.spark.read.schema(self.schema).parquet(*paths)
+            return self.store.spark.createDataFrame([], schema)
+        part = F.regexp_extract(F.col("_metadata.file_path"), f"/{PART}=(-?[0-9]+)/[^/]*$", 1).cast("long")
+        return self.store.spark.read.schema(self.schema).parquet(*paths).withColumn(PART, part)
 
     def change(self, rows: DataFrame, replaced: Iterable[int] = (), made_from: Mapping[int, str] | None = None,
                notes: Mapping | None = None) -> None:
@@ -63,8 +69,8 @@ class PartedTable:
         """
         store, replaced = self.store, set(replaced)
         crowded = {p for p, folders in self.folders.items() if len(folders) >= MAX_FOLDERS} - replaced
-        for part in crowded:
-            rows = rows.unionByName(self.read([part]).withColumn(PART, F.lit(part).cast("long")))
+        if crowded:
+            rows = rows.unionByName(self.read_with_part(crowded))
         schema = StructType([field for field in rows.schema if field.name != PART])
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         folder = f"{PARTED}/{self.name}/{stamp}"

@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators.exports import (
-    CLEAN_COLUMNS,
     CLEAN_TABLE,
-    QUARANTINE_TABLE,
     append_review_exports,
     stored_clean_reviews,
     with_lateness,
@@ -132,16 +130,3 @@ def run_event_counts_stream(spark: SparkSession, store: TableStore, listings: Da
     )
     query.awaitTermination()
     return store.read(counts_table)
-
-
-def quarantined(store: TableStore) -> DataFrame:
-    return store.read(QUARANTINE_TABLE).select("export_file", "record_no", "record", "reason")
-
-
-__all__ = [
-    "CLEAN_COLUMNS",
-    "ingest_export_stream",
-    "quarantined",
-    "run_daily_counts_stream",
-    "run_event_counts_stream",
-]

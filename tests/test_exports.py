@@ -15,6 +15,8 @@ from staylake.operators.exports import (
     late_records,
     stored_clean_reviews,
 )
+from staylake.operators.record_index import index_loaded_records, months_with_matches, not_yet_loaded
+from staylake.sources.raw import RawTables
 from staylake.sources.store import TableStore
 from staylake.streaming.review_exports import ingest_export_stream, run_daily_counts_stream
 
@@ -139,3 +141,20 @@ def test_final_line_breaks_are_part_of_a_value(spark):
     row = text.select(parse_money("price").alias("price"), normalize_label("label").alias("label"),
                       parse_long_strict(F.col("id")).alias("id"), unquote(F.lit('""')).alias("empty")).first()
     assert (row.price, row.label, row.id, row.empty) == (None, "positive \n", None, None)
+
+
+def test_small_batch_looks_only_into_months_that_may_match(spark, sf0001):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    exports = RawTables(spark, sf0001).review_exports
+    append_review_exports(exports, store)
+    loaded = store.read("clean_reviews")
+    index_loaded_records(store, "clean_reviews")
+    stored = loaded.orderBy("review_date").select("record_key", "review_date").limit(1)
+    new = loaded.selectExpr("unhex(sha2(concat('new', record_no, export_file), 256)) as record_key", "review_date")
+    day = stored.first().review_date
+    assert months_with_matches(new.union(stored), store, "clean_reviews") == [day.year * 12 + day.month - 1]
+    assert not_yet_loaded(new.union(stored), store, "clean_reviews").count() == new.count()
+    before = store.read("clean_reviews").count()
+    append_review_exports(exports.where("record_no % 5 = 0"), store)
+    append_review_exports(exports, store)
+    assert store.read("clean_reviews").count() == before
