@@ -361,14 +361,38 @@ def sentiment_driver_terms(spark, data_dir) -> DataFrame:
     return sentiment_terms(build_layers(spark, data_dir).silver_reviews)
 
 
+def filtered_report_figures(spark, data_dir, store=None) -> DataFrame:
+    """Store the figures that answer any report filter, and return those for every highest price and room type."""
+    from staylake.plans.figures import figures_by_limit, filter_figures
+
+    g = build_layers(spark, data_dir)
+    figures = filter_figures(g.silver_listings, g.silver_reviews, g.bronze_full_moon_dates)
+    return figures_by_limit(_written(spark, "filter_figures", figures, store))
+
+
 # -- data quality ----------------------------------------------------------------------
 
 def quality_report(spark, data_dir) -> DataFrame:
-    """The 33 declared checks over the built tables, one row per check."""
+    """The 33 declared checks over the built tables, one row per check.
+
+    Given a folder, the tables are written first, so each is computed once for all of its checks.
+    """
+    if not isinstance(data_dir, TableStore):
+        store = _run_store(spark, "checked-layers")
+        build_all_layers(spark, data_dir, store)
+        data_dir = store
     g = build_layers(spark, data_dir)
     return Q.quality_report({name: getattr(g, name) for name in Q.RULES})
 
 
+def listing_quality_over_time(spark, data_dir, store=None) -> DataFrame:
+    """Take in the listing changes and return the daily history of the listing checks."""
+    from staylake.plans.listing_checks import update_check_history
+
+    raw = RawTables(spark, data_dir)
+    return update_check_history(store or _run_store(spark, "check-history"), raw.raw_listings, raw.listing_changes)
+
+
 def null_violations(spark, data_dir) -> DataFrame:
     """Clean listings breaking a not-null rule, one row per broken rule."""
     return Q.null_violations(build_layers(spark, data_dir).silver_listings)

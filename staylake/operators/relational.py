@@ -63,6 +63,10 @@ def event_window_days(
     return calendar.select(d.alias(date_col), F.explode(days).alias(day_col))
 
 
+#: Bins of days that a window is cut into, at most.
+MAX_BINS = 32
+
+
 def join_date_window(
     fact: DataFrame,
     calendar: DataFrame,
@@ -73,14 +77,23 @@ def join_date_window(
 ) -> DataFrame:
     """Range join ``event - before <= fact_date <= event + after``, one row per matching event.
 
-    The calendar is expanded to one row per window day, which turns the range
-    predicate into an equi-join on the day.  That plans a hash join instead of
-    a nested loop, and the expanded calendar (events times window length) is
-    small enough for Spark's size-based broadcast choice.
+    Rows and events meet by day, or by bins of several days for long windows,
+    so an event is repeated at most ``MAX_BINS`` + 1 times, however long its window
+    is.  That plans a hash join instead of a nested loop; within a bin the dates are compared.
     """
-    days = event_window_days(calendar, event_date, before, after, "_window_day")
-    joined = fact.join(days, F.col(fact_date) == F.col("_window_day"), "inner")
-    return joined.drop("_window_day")
+    if before < 0 or after < 0:
+        raise ValueError("window bounds must be non-negative")
+    width = -(-(before + after + 1) // MAX_BINS)
+
+    def bin_of(day: Column) -> Column:
+        """The first day of the bin."""
+        return day if width == 1 else F.date_sub(day, F.pmod(F.unix_date(day), F.lit(width)))
+
+    start, end = F.date_sub(F.col(event_date), before), F.date_add(F.col(event_date), after)
+    bins = F.sequence(bin_of(start), bin_of(end), F.make_dt_interval(F.lit(width)))
+    events = calendar.select(event_date, start.alias("_start"), end.alias("_end"), F.explode(bins).alias("_bin"))
+    inside = (bin_of(F.col(fact_date)) == F.col("_bin")) & F.col(fact_date).between(F.col("_start"), F.col("_end"))
+    return fact.join(events, inside).drop("_start", "_end", "_bin")
 
 
 def semi_join_date_window(

@@ -111,7 +111,7 @@ export_fields AS (
 ),
 export_unquoted AS (
   SELECT export_file, record_no, record, shaped,
-         [CASE WHEN f = '' THEN NULL WHEN starts_with(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"')
+         [CASE WHEN f IN ('', '""') THEN NULL WHEN starts_with(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"')
                ELSE f END FOR f IN raw_fields] AS f
   FROM export_fields
 ),

@@ -9,16 +9,17 @@ file is landed as Parquet once and never queried as CSV.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 CSV_DATE_FORMAT = "yyyy-MM-dd"
 
 
 def _reader(spark: SparkSession, schema, mode: str, sep: str = ","):
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     return (
-        spark.read.schema(schema)
-        .option("header", True)
+        reader.option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -48,6 +49,16 @@ def csv_scan_tolerant(spark: SparkSession, path: str, schema: str | StructType,
     return _reader(spark, schema, "DROPMALFORMED", sep).csv(path)
 
 
+def csv_scan_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Read a CSV file with a header, every column as text; a record with too many or too few fields fails the job.
+
+    Empty fields are NULL, quoted or not.
+    """
+    names = _reader(spark, None, "FAILFAST", sep).csv(path).columns
+    text = csv_scan_strict(spark, path, StructType([StructField(name, StringType()) for name in names]), sep)
+    return text.select(*[F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) for name in names])
+
+
 def seed_load(spark: SparkSession, path: str, date_col: str = "full_moon_date") -> DataFrame:
     """Read a calendar CSV of ``yyyy-MM-dd`` dates, one per record, with a header."""
     return csv_scan_strict(spark, path, f"{date_col} date")

@@ -12,9 +12,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.sources.csv import csv_scan_strict, csv_scan_tolerant, seed_load
+from staylake.functions.columns import PLAIN_DECIMAL
+from staylake.functions.records import parse_iso_date_strict, parse_long_strict
+from staylake.sources.csv import csv_scan_strict, csv_scan_text, csv_scan_tolerant, seed_load
 from staylake.sources.raw import RAW_SCHEMAS
-from staylake.sources.store import TableStore
+from staylake.sources.store import TableStore, new_run_dir
 
 # How each source file is read: hosts and listings strictly, reviews tolerantly.
 SOURCE_MODES = {"raw_hosts": "strict", "raw_listings": "strict", "raw_reviews": "tolerant"}
@@ -46,6 +48,44 @@ def land_csv(spark: SparkSession, path: str, name: str, store: TableStore, stric
     return store.replace(name, df, count=True)
 
 
+# Types that text may stand for, in the order of trying, each with the reading that is NULL where it doesn't fit.
+INFERRED = {
+    "bigint": parse_long_strict,
+    "double": lambda text: F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double")),
+    "date": parse_iso_date_strict,
+    "timestamp": lambda text: F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+                                     text.try_cast("timestamp_ntz")),
+}
+
+
+def land_csv_inferred(spark: SparkSession, path: str, name: str, store: TableStore) -> DataFrame:
+    """Land a CSV file of any columns as table ``name``, each column with the narrowest type that all its values fit.
+
+    The file is parsed once, into a text table in the scratch folder, from
+    which types are found and the typed table is written.  A record with a wrong number of
+    fields fails the load, and the earlier table stays.  Returns one row per
+    column: table_name, column_name, position, data_type, row_count and filled
+    (records with a value there).
+    """
+    scratch = TableStore(spark, new_run_dir(spark, f"text-{name}"))
+    scratch.replace("text", csv_scan_text(spark, path))
+    text = scratch.read("text")
+    columns = [F.col(f"`{c}`") for c in text.columns]
+    counts = text.agg(F.count("*").alias("rows"), F.array(*[
+        F.struct(F.count(c).alias("filled"), *[F.count(read(c)).alias(kind) for kind, read in INFERRED.items()])
+        for c in columns]).alias("fits")).first()
+
+    report, typed = [], []
+    for position, (column, fits) in enumerate(zip(columns, counts.fits), 1):
+        kind = next((k for k in INFERRED if fits.filled and fits[k] == fits.filled), "string")
+        column_name = text.columns[position - 1]
+        typed.append(INFERRED.get(kind, lambda c: c)(column).alias(column_name))
+        report.append((name, column_name, position, kind, counts.rows, fits.filled))
+    store.replace(name, text.select(*typed))
+    return spark.createDataFrame(report, "table_name string, column_name string, position int, data_type string, "
+                                         "row_count bigint, filled bigint")
+
+
 def ingest_sources(spark: SparkSession, files: Mapping[str, str], store: TableStore) -> DataFrame:
     """Land the hosts, listings and reviews files; report rows landed per table.
 

@@ -79,6 +79,8 @@ JOBS = {
     "sentiment_driver_terms": jobs.sentiment_driver_terms,
     "fact_reviews_as_of": jobs.fact_reviews_as_of,
     "refresh_gold_from_feeds": jobs.refresh_gold_from_feeds,
+    "filtered_report_figures": jobs.filtered_report_figures,
+    "listing_quality_over_time": jobs.listing_quality_over_time,
 }
 # Statements whose job is a stream; they are compared with the stream in the staging tests.
 STREAM_ONLY = {"stream_event_review_counts", "stream_review_exports_to_silver", "stream_listing_changes_upsert"}
