@@ -630,6 +630,48 @@ def listing_segments_kmeans(spark, data_dir) -> DataFrame:
     return listing_segments(build_layers(spark, data_dir).dim_listings)
 
 
+# -- the market over time ---------------------------------------------------------------
+
+def relisted_listings(spark, data_dir) -> DataFrame:
+    """Homes that a host seems to have entered under several listing ids."""
+    from staylake.plans.relistings import relisted_homes
+
+    return relisted_homes(RawTables(spark, data_dir).raw_listings)
+
+
+def seasonal_review_volume(spark, data_dir) -> DataFrame:
+    """Monthly reviews with their trend, season and lasting breaks."""
+    from staylake.plans.market import seasonal_volume
+
+    return seasonal_volume(monthly_review_volume(spark, data_dir))
+
+
+def listing_demand_shifts(spark, data_dir) -> DataFrame:
+    """Per listing the month in which its share of all reviews changed most."""
+    from staylake.plans.market import demand_shifts
+
+    return demand_shifts(build_layers(spark, data_dir).silver_reviews)
+
+
+def monthly_market_history(spark, data_dir) -> DataFrame:
+    """Listings on offer at each month's end per room type, their prices, and how many came and went."""
+    from staylake.operators.changes import listing_versions
+    from staylake.plans.market import market_history
+
+    raw = RawTables(spark, data_dir)
+    return market_history(listing_versions(raw.raw_listings, raw.listing_changes), raw.listing_changes)
+
+
+def price_change_response(spark, data_dir) -> DataFrame:
+    """Reviews before and after each price change of a listing, beside those of the whole market."""
+    from staylake.plans.market import price_change_response as response
+
+    columns = ["listing_id", "review_date"]
+    reviews = build_layers(spark, data_dir).silver_reviews.select(*columns).unionByName(
+        append_review_exports_incremental(spark, data_dir).select(*columns))
+    return response(listing_version_history(spark, data_dir), reviews)
+
+
 # -- feed and segment monitoring ---------------------------------------------------------
 
 def review_export_daily_quality(spark, data_dir) -> DataFrame:

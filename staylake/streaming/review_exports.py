@@ -49,7 +49,8 @@ def ingest_export_stream(spark: SparkSession, landing_dir: str, store: TableStor
     return stored_clean_reviews(store)
 
 
-def _clean_stream(spark: SparkSession, store: TableStore) -> DataFrame:
+def clean_stream(spark: SparkSession, store: TableStore) -> DataFrame:
+    """The clean review table as a stream of the rows added to it."""
     path = store.current_path(CLEAN_TABLE)
     if path is None:
         raise FileNotFoundError("the clean review table has not been created yet")
@@ -69,7 +70,7 @@ def run_daily_counts_stream(spark: SparkSession, store: TableStore, checkpoint:
     small, per-day result replaces the table each batch).  Late rows are
     appended once per position, so a replayed batch adds nothing.
     """
-    flagged = with_lateness(_clean_stream(spark, store), max_days)
+    flagged = with_lateness(clean_stream(spark, store), max_days)
     s = F.col("sentiment_score")
     counts = flagged.where(~F.col("is_late")).groupBy("review_date").agg(
         F.count(F.lit(1)).alias("reviews"),
@@ -113,7 +114,7 @@ def run_event_counts_stream(spark: SparkSession, store: TableStore, listings: Da
     ``listings`` (a static table with ``listing_id``) and the expanded calendar
     are joined to the stream; the per-event state lives in the state store.
     """
-    on_time = with_lateness(_clean_stream(spark, store), max_days).where(~F.col("is_late"))
+    on_time = with_lateness(clean_stream(spark, store), max_days).where(~F.col("is_late"))
     known = on_time.join(listings.select("listing_id").where(F.col("listing_id").isNotNull()).distinct(),
                          "listing_id", "left_semi")
     days = event_window_days(calendar, "full_moon_date", before, after, "_day")

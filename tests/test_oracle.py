@@ -81,9 +81,13 @@ JOBS = {
     "refresh_gold_from_feeds": jobs.refresh_gold_from_feeds,
     "filtered_report_figures": jobs.filtered_report_figures,
     "listing_quality_over_time": jobs.listing_quality_over_time,
+    "seasonal_review_volume": jobs.seasonal_review_volume,
+    "listing_demand_shifts": jobs.listing_demand_shifts,
+    "monthly_market_history": jobs.monthly_market_history,
+    "price_change_response": jobs.price_change_response,
 }
 # Statements whose job is a stream; they are compared with the stream in the staging tests.
-STREAM_ONLY = {"stream_event_review_counts", "stream_review_exports_to_silver", "stream_listing_changes_upsert"}
+STREAM_ONLY = {"stream_event_review_counts", "stream_complaint_alerts", "stream_review_exports_to_silver", "stream_listing_changes_upsert"}
 # Statements of loaders whose input files are written from the tables first; compared in the staging tests.
 STAGED = {"ingest_raw_sources", "land_hosts_csv_strict", "land_listings_csv_strict", "load_event_calendar"}
 
