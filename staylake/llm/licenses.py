@@ -13,10 +13,12 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from itertools import groupby, islice, product
+from itertools import chain, groupby, islice, product
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -223,23 +225,31 @@ def stated_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     One row per document: ``license_text`` (the licence that the whole text is,
     if any), ``notices`` (licences stated by lines of their own, or by several
     lines between blank ones, sorted) and ``line_numbers`` (where they begin, from 0).
+    Each row is judged by itself, so repeated and NULL ids are fine.  NULL and
+    empty texts state nothing, texts of any length are read whole, other columns
+    are ignored, and an empty table gives an empty result.
     """
-    spark, docs = docs.sparkSession, docs.select(doc_id, text)
-    schema = T.StructType([docs.schema[doc_id], T.StructField("line", T.IntegerType()), T.StructField("digest", T.StringType())])
+    spark, docs = docs.sparkSession, docs.select(F.col(doc_id).alias("id"), text)
+    schema = T.StructType([T.StructField("row", T.LongType()), docs.schema["id"], T.StructField("line", T.IntegerType()),
+                           T.StructField("digest", T.StringType())])
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each row one line -2 without a digest, then the digests of its passages."""
+        first = TaskContext.get().partitionId() << 33
         for batch in batches:
-            rows = ((i, *found) for i, t in enumerate(batch.column(1)) for found in passage_digests(t.as_py() or "") if found[1])
+            rows = ((i, *found) for i, t in enumerate(batch.column(1))
+                    for found in chain([(-2, None)], passage_digests(t.as_py() or "")) if found[1] or found[0] == -2)
             while part := list(islice(rows, 10_000)):
                 at, line, found = zip(*part)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(at)), pa.array(line, pa.int32()), pa.array(found)], schema.names)
+                at = np.array(at)
+                yield pa.RecordBatch.from_arrays([pa.array(first + at), batch.column(0).take(pa.array(at)), pa.array(line, pa.int32()),
+                                                  pa.array(found, pa.string())], schema.names)
+            first += batch.num_rows
 
     known = F.broadcast(known_licenses(spark))  # a few hundred rows
-    found = docs.mapInArrow(digests, schema).join(known, "digest").groupBy(doc_id).agg(
-        F.min(F.when(F.col("line") < 0, F.col("license"))).alias("license_text"),
-        F.array_sort(F.collect_set(F.when(F.col("line") >= 0, F.col("license")))).alias("notices"),
-        F.array_sort(F.collect_set(F.when(F.col("line") >= 0, F.col("line")))).alias("line_numbers"))
-    return docs.select(doc_id).join(found, doc_id, "left").select(
-        doc_id, "license_text", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"),
-        F.coalesce("line_numbers", F.array().cast("array<int>")).alias("line_numbers"))
+    found = docs.mapInArrow(digests, schema).join(known, "digest", "left").where("license is not null or line = -2")
+    inside = F.col("line") >= 0
+    return found.groupBy("row", "id").agg(
+        F.min(F.when(F.col("line") == -1, F.col("license"))).alias("license_text"),
+        F.array_sort(F.collect_set(F.when(inside, F.col("license")))).alias("notices"),
+        F.array_sort(F.collect_set(F.when(inside, F.col("line")))).alias("line_numbers")).drop("row").withColumnRenamed("id", doc_id)

@@ -1,7 +1,7 @@
 """Document quality by co-training two classifiers.
 
-One classifier sees a text's content, the other only its page metadata
-(language, source, length).  Each is fitted on labelled documents; then, for
+One classifier sees a text's content (how it is written, and hashed words and
+letters), the other only its page metadata (language, source, length).  Each is fitted on labelled documents; then, for
 some rounds, each labels the unlabelled documents it is surest about and hands
 them to the other as training rows.  At the end a third, small regression on
 labelled rows that neither has seen weighs the two views against each other
@@ -42,7 +42,7 @@ MIN_QUALITY = 0.5
 VIEWS = ("content", "metadata")
 
 #: Metadata values are hashed to so many columns.
-HASHED = 64
+HASHED = 512
 
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 DIGITS = b"0123456789"
@@ -50,17 +50,51 @@ STOPS = b".,;:'\"?-()"
 SIGNS = bytes(b for b in range(0x21, 0x7F) if not chr(b).isalnum() and b not in STOPS)
 
 
-def content_features(text: str | None) -> list[float]:
-    """Figures of a whole text: repetition, capitals, digits, signs, word length and size."""
+#: Figures of a text that come before its hashed words.
+PLAIN = 10
+
+#: Words, and runs of four bytes, are hashed to so many columns each (the shifts in hashed_words follow from these).
+WORD_COLUMNS = 256
+GRAM_COLUMNS = 128
+
+#: Scale of hashed columns beside the others, which keeps many weak figures from outweighing a few strong ones.
+HASHED_SCALE = 0.1
+
+
+#: A-Z in lower case, and everything in ASCII that is no letter or digit as a space.
+LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
+
+
+def hashed_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """How often a text's words, and its runs of four bytes, fall into each column."""
+    letters = np.frombuffer(b" " + data.translate(LETTERS) + b"   ", np.uint8).astype(np.uint32)
+    grams = letters[:-3] + (letters[1:-2] << 8) + (letters[2:-1] << 16) + (letters[3:] << 24)
+    runs = np.bincount((grams * np.uint32(0x9E3779B1)) >> 25, minlength=GRAM_COLUMNS)
+    # A word's hash is the sum over its pairs of neighbouring letters.
+    spaces = letters == 32
+    starts = np.flatnonzero(spaces[:-1] & ~spaces[1:]) + 1
+    if not len(starts):
+        return np.zeros(WORD_COLUMNS), runs
+    pairs = (letters[:-1] << 8 | letters[1:]) * np.uint32(0x85EBCA6B)
+    pairs = (pairs ^ (pairs >> 15)) * np.uint32(0xC2B2AE35)
+    pairs[spaces[:-1]] = 0
+    return np.bincount((np.add.reduceat(pairs, starts, dtype=np.uint32) * np.uint32(0x9E3779B1)) >> 24, minlength=WORD_COLUMNS), runs
+
+
+def content_features(text: str | None) -> np.ndarray:
+    """Figures of a whole text: repetition, capitals, digits, signs, word length and size, then which words and letters it uses."""
     data = (text or "").encode()
     words = data.split()
     if not words:
-        return [0.0] * 9 + [1.0]
+        return np.array([0.0] * (PLAIN - 1) + [1.0] + [0.0] * (WORD_COLUMNS + GRAM_COLUMNS))
     size, n = len(data), len(words)
     share = lambda kind: (size - len(data.translate(None, kind))) / size
     repeated = sum(map(eq, words, words[1:])) / n
-    return [repeated, repeated ** 0.5, 1 - len(set(words)) / n, share(CAPITALS), share(DIGITS), share(SIGNS),
-            share(SIGNS) ** 0.5, size / n, np.log1p(n), 0.0]
+    plain = [repeated, repeated ** 0.5, 1 - len(set(words)) / n, share(CAPITALS), share(DIGITS), share(SIGNS),
+             share(SIGNS) ** 0.5, size / n, np.log1p(n), 0.0]
+    found, runs = hashed_words(data)
+    # Few distinct values, so that the stored figures stay small.
+    return np.concatenate([plain, np.round(np.sqrt(found / n) * 64) / 64, np.round(np.sqrt(runs / size) * 64) / 64])
 
 
 def metadata_features(lang: str | None, source: str | None, length: int | None) -> np.ndarray:
@@ -74,23 +108,46 @@ def metadata_features(lang: str | None, source: str | None, length: int | None)
 
 
 class Logistic:
-    """Ridge logistic regression on standardised columns, fitted by Newton steps."""
+    """Ridge logistic regression on standardised columns.
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, ridge: float = 1.0):
+    Each Newton step is solved by conjugate gradients, which only multiply by the rows, so there may be many columns.
+    From column ``hashed`` on, columns are scaled down.
+    """
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, ridge: float = 1.0, hashed: int | None = None):
         self.mean, spread = x.mean(0), x.std(0)
-        self.spread = np.where(spread > 0, spread, 1)
+        self.spread = np.where(spread > 1e-9, spread, 1)
+        if hashed is not None:
+            self.spread[hashed:] /= HASHED_SCALE
         x = self._columns(x)
-        penalty = ridge * np.eye(x.shape[1])
-        penalty[0, 0] = 1e-6
+        penalty = np.full(x.shape[1], ridge)
+        penalty[0] = 1e-6
         self.weights = np.zeros(x.shape[1])
         for _ in range(30):
             p = 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
-            slope = x.T @ (y - p) - penalty @ self.weights
-            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, slope)
+            slope = x.T @ (y - p) - penalty * self.weights
+            curve = p * (1 - p)
+            step = self._solve(lambda v: x.T @ (curve * (x @ v)) + penalty * v, slope)
             self.weights += step
             if np.abs(step).max() < 1e-6:
                 break
 
+    @staticmethod
+    def _solve(times, right: np.ndarray) -> np.ndarray:
+        """Solve times(v) = right for a positive definite ``times``."""
+        v, rest = np.zeros(len(right)), right.copy()
+        towards, size = rest.copy(), rest @ rest
+        for _ in range(100):
+            if size <= 1e-12 * (right @ right):
+                break
+            image = times(towards)
+            move = size / (towards @ image)
+            v += move * towards
+            rest -= move * image
+            before, size = size, rest @ rest
+            towards = rest + size / before * towards
+        return v
+
     def _columns(self, x: np.ndarray) -> np.ndarray:
         return np.hstack([np.ones((len(x), 1)), np.clip((x - self.mean) / self.spread, -8, 8)])
 
@@ -115,7 +172,8 @@ class Unlabelled:
 
         @F.arrow_udf(T.DoubleType())
         def logit(figures: pa.Array) -> pa.Array:
-            return pa.array(model.logit(np.array(figures.to_pylist())) if len(figures) else np.zeros(0))
+            rows = figures.flatten().to_numpy(zero_copy_only=False).reshape(len(figures), -1) if len(figures) else None
+            return pa.array(np.zeros(0) if rows is None else model.logit(rows))
 
         sure = logit(seen) if label else -logit(seen)
         found = (self.figures.select("row", "order", other, sure.alias("sure"))
@@ -136,17 +194,21 @@ class CoTrained:
         rows = [[v[~held]] for v in (content, metadata)]
         labels = [[y[~held]], [y[~held]]]
         for _ in range(ROUNDS):
-            self.models = [Logistic(np.concatenate(r), np.concatenate(t)) for r, t in zip(rows, labels)]
+            self.models = self._fit(rows, labels)
             for teacher, pupil in ((0, 1), (1, 0)):
                 for label in (1, 0):
                     more = unlabelled.surest(self.models[teacher], teacher, label)
                     if len(more):
                         rows[pupil].append(more)
                         labels[pupil].append(np.full(len(more), label))
-        self.models = [Logistic(np.concatenate(r), np.concatenate(t)) for r, t in zip(rows, labels)]
+        self.models = self._fit(rows, labels)
         judged = held if held.any() else ~held
         self.combined = Logistic(self._logits(content[judged], metadata[judged]), y[judged])
 
+    @staticmethod
+    def _fit(rows: list[list[np.ndarray]], labels: list[list[np.ndarray]]) -> list[Logistic]:
+        return [Logistic(np.concatenate(r), np.concatenate(t), hashed=first) for r, t, first in zip(rows, labels, (PLAIN, None))]
+
     def _logits(self, content: np.ndarray, metadata: np.ndarray) -> np.ndarray:
         return np.stack([self.models[0].logit(content), self.models[1].logit(metadata)], 1)
 
@@ -163,7 +225,12 @@ def _features(texts: pa.Array, *metadata: pa.Array) -> tuple[np.ndarray, np.ndar
 
 def train_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
                   source: str = "source", length: str = "n_chars", label: str = "quality") -> CoTrained | None:
-    """Fit on at most ``SAMPLE`` labelled documents, the same ones each time; None without both kinds of labels."""
+    """Fit on at most ``SAMPLE`` labelled documents, the same ones each time; None without both kinds of labels.
+
+    NULL texts and metadata count as missing, very long texts are read whole.
+    Labels without an id, or other than 0 and 1, are ignored; of several for one id the better one counts.
+    Rows that share an id share its label.  Other columns of both tables are ignored.
+    """
     known = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).groupBy(doc_id).agg(
         F.max(label).cast("double").alias("_label"))
     order = F.xxhash64(doc_id)
@@ -173,12 +240,12 @@ def train_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
         return order <= min(2**63 - 1, 2**64 * 4 * SAMPLE // max(size, 1) - 2**63)
 
     chosen = known.where(may_come_first(known.count())).orderBy(order, doc_id).limit(SAMPLE)
-    schema = T.StructType([docs.schema[doc_id], *(T.StructField(c, T.ArrayType(T.DoubleType())) for c in VIEWS)])
+    schema = T.StructType([docs.schema[doc_id], *(T.StructField(c, T.ArrayType(T.FloatType())) for c in VIEWS)])
 
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                found = [pa.array(list(x), pa.list_(pa.float64())) for x in _features(*batch.columns[1:])]
+                found = [pa.array(list(x.astype(np.float32)), pa.list_(pa.float32())) for x in _features(*batch.columns[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0), *found], schema.names)
 
     # Texts are read once; only their figures are joined and sorted.

@@ -2,7 +2,7 @@
 
 import pytest
 
-from corpus_pipeline import drop_exact_copies, drop_near_copies
+from corpus_pipeline import drop_exact_copies, drop_near_copies, keep_good
 
 
 @pytest.mark.parametrize(("stage", "kept"), [(drop_exact_copies, 2), (drop_near_copies, 1)])
@@ -14,3 +14,10 @@ def test_one_row_of_each_group_stays(spark, stage, kept):
     assert left.columns == docs.columns
     assert sorted(map(tuple, left.collect()), key=lambda r: r[1]) == [
         (kept, "a b c"), (None, "d e f"), (5, "g h i"), (5, "j k l")]
+
+
+def test_quality_stage_leaves_columns_as_they_are(spark, tmp_path):
+    rows = [(i, "Fine words here." if i % 2 else "BAD $$$ !!! $$$", "en", "s", 15, float(i)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, _quality double")
+    docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    assert sorted(map(tuple, keep_good(spark, docs, str(tmp_path)).collect())) == rows[1::2]

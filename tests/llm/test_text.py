@@ -123,6 +123,17 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert right > 0.95
 
 
+def test_quality_can_depend_on_words_alone(spark):
+    # Made-up words of one length: good and bad documents differ in nothing but which ones they use.
+    rng = np.random.default_rng(6)
+    words = np.array(["".join(rng.choice(list("abcdefghij"), 5)) for _ in range(600)])
+    rows = [(i, " ".join(rng.choice(words[i % 2::2], 60)), "en", f"s{i % 5}", 359, i % 2, "x") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, good int, content string")
+    model = train_quality(docs, docs.where("doc_id < 2000").selectExpr("doc_id", "good as quality"))
+    right = score_quality(docs, model).where("doc_id >= 2000").agg(F.avg(((F.col("quality") >= 0.5) == (F.col("good") == 1)).cast("double")))
+    assert right.first()[0] > 0.95
+
+
 def test_few_quality_labels_among_many_rows_are_all_used(spark, monkeypatch):
     monkeypatch.setattr(quality, "SAMPLE", 20)
     docs = spark.range(4000).selectExpr("id as doc_id", "if(id % 2 = 0, 'Fine words', 'BAD $$$') as text",
@@ -162,6 +173,15 @@ def test_license_texts_match_despite_variants(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (6, "all-rights-reserved")}
 
 
+def test_rows_that_share_an_id_are_judged_apart(spark):
+    rows = [(1, MIT), (1, "hello"), (None, MIT), (None, None), (2, MIT), (2, MIT), (3, "word " * 50_000 + "\nAll rights reserved.")]
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, row int, license string")
+    found = stated_licenses(docs.repartition(3)).collect()
+    assert sorted((r.doc_id or 0, r.license_text or "", len(r.notices) > 0) for r in found) == [
+        (0, "", False), (0, "MIT", True), (1, "", False), (1, "MIT", True), (2, "MIT", True), (2, "MIT", True), (3, "", True)]
+    assert stated_licenses(docs.where("row > 1")).count() == 0
+
+
 def test_common_licenses_and_their_headers_are_known(spark):
     folder = Path(licenses.__file__).with_name("license_texts")
     texts = {path.stem: path.read_text() for path in folder.glob("*.txt")}
