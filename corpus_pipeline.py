@@ -3,6 +3,10 @@
 Low-quality documents go first, then exact copies, then near copies; what is
 left is tokenised and packed.  Each stage takes (spark, docs, data_dir) and
 returns a DataFrame, which is written and read again before the next stage.
+
+In every stage a NULL text counts as empty, texts of any length are read whole,
+repeated rows and NULL ids are rows like any other, further columns pass
+through up to packing, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -32,7 +36,8 @@ def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, does not reject."""
     model = train_quality(docs, corpus_table(spark, data_dir, "labels"))
-    return score_quality(docs, model, prefix="_").where(F.col("_quality") >= MIN_QUALITY).select(*docs.columns)
+    prefix = max(docs.columns, key=len) + "_"  # so that no name is one of the documents' own
+    return score_quality(docs, model, prefix=prefix).where(F.col(f"{prefix}quality") >= MIN_QUALITY).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
