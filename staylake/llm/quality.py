@@ -14,7 +14,7 @@ every document is scored, over its whole text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import eq
 
 import numpy as np
@@ -97,37 +97,52 @@ def content_features(text: str | None) -> np.ndarray:
     return np.concatenate([plain, np.round(np.sqrt(found / n) * 64) / 64, np.round(np.sqrt(runs / size) * 64) / 64])
 
 
-def metadata_features(lang: str | None, source: str | None, length: int | None) -> np.ndarray:
-    """Language, source and length on record; a missing value is a value of its own."""
-    row = np.zeros(HASHED + 2)
-    for name, value in (("lang", lang), ("source", source)):
-        row[xxhash.xxh64_intdigest(f"{name}={value}") % HASHED] = 1
-    row[HASHED] = np.log1p(max(length or 0, 0))
-    row[HASHED + 1] = length is None
-    return row
+def metadata_features(lang: str | None, source: str | None, length: int | None) -> list[float]:
+    """The columns of language and source, the length on record, and whether that is missing; a missing value is a value too."""
+    columns = [xxhash.xxh64_intdigest(f"{name}={value}") % HASHED for name, value in (("lang", lang), ("source", source))]
+    return [*columns, np.log1p(max(length or 0, 0)), length is None]
+
+
+def one_hot(metadata: np.ndarray) -> np.ndarray:
+    """Metadata figures with a column of 0 and 1 for each hashed value."""
+    wide = np.zeros((len(metadata), HASHED + 2), np.float32)
+    for hashed in metadata[:, :2].T:
+        wide[np.arange(len(wide)), hashed.astype(int)] = 1
+    wide[:, HASHED:] = metadata[:, 2:]
+    return wide
 
 
 class Logistic:
     """Ridge logistic regression on standardised columns.
 
     Each Newton step is solved by conjugate gradients, which only multiply by the rows, so there may be many columns.
-    From column ``hashed`` on, columns are scaled down.
+    From column ``hashed`` on, columns are scaled down.  ``widen`` makes the columns from the rows given, if they aren't those.
     """
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, ridge: float = 1.0, hashed: int | None = None):
-        self.mean, spread = x.mean(0), x.std(0)
-        self.spread = np.where(spread > 1e-9, spread, 1)
+    def __init__(self, x: np.ndarray, y: np.ndarray, ridge: float = 1.0, hashed: int | None = None,
+                 widen: Callable[[np.ndarray], np.ndarray] = np.asarray):
+        self.widen = widen
+        x = widen(x)
+        self.mean, spread = x.mean(0, dtype=float), x.std(0, dtype=float)
+        self.spread = np.where(spread > 1e-6, spread, 1)
         if hashed is not None:
             self.spread[hashed:] /= HASHED_SCALE
-        x = self._columns(x)
-        penalty = np.full(x.shape[1], ridge)
+        # Rows are kept in single precision and multiplied some at a time in double, which spares memory.
+        blocks = [self._columns(part).astype(np.float32) for part in np.array_split(x, -(-len(x) // 1024))]
+        split = lambda v: np.split(v, np.cumsum([len(b) for b in blocks])[:-1])
+        penalty = np.full(x.shape[1] + 1, ridge)
         penalty[0] = 1e-6
-        self.weights = np.zeros(x.shape[1])
+        self.weights = np.zeros(len(penalty))
         for _ in range(30):
-            p = 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
-            slope = x.T @ (y - p) - penalty * self.weights
-            curve = p * (1 - p)
-            step = self._solve(lambda v: x.T @ (curve * (x @ v)) + penalty * v, slope)
+            p = 1 / (1 + np.exp(-np.clip(np.concatenate([b.astype(float) @ self.weights for b in blocks]), -30, 30)))
+            slope = sum(b.astype(float).T @ part for b, part in zip(blocks, split(y - p))) - penalty * self.weights
+            curve = split(p * (1 - p))
+
+            def times(v: np.ndarray) -> np.ndarray:
+                wide = (b.astype(float) for b in blocks)
+                return sum(b.T @ (c * (b @ v)) for b, c in zip(wide, curve)) + penalty * v
+
+            step = self._solve(times, slope)
             self.weights += step
             if np.abs(step).max() < 1e-6:
                 break
@@ -152,7 +167,14 @@ class Logistic:
         return np.hstack([np.ones((len(x), 1)), np.clip((x - self.mean) / self.spread, -8, 8)])
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        return np.clip(self._columns(x) @ self.weights, -30, 30)
+        return np.clip(self._columns(self.widen(x)) @ self.weights, -30, 30)
+
+
+def as_rows(figures: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of an array."""
+    if isinstance(figures, pa.ChunkedArray):
+        figures = figures.combine_chunks()
+    return figures.flatten().to_numpy(zero_copy_only=False).reshape(len(figures), -1)
 
 
 class Unlabelled:
@@ -172,8 +194,7 @@ class Unlabelled:
 
         @F.arrow_udf(T.DoubleType())
         def logit(figures: pa.Array) -> pa.Array:
-            rows = figures.flatten().to_numpy(zero_copy_only=False).reshape(len(figures), -1) if len(figures) else None
-            return pa.array(np.zeros(0) if rows is None else model.logit(rows))
+            return pa.array(model.logit(as_rows(figures)) if len(figures) else np.zeros(0))
 
         sure = logit(seen) if label else -logit(seen)
         found = (self.figures.select("row", "order", other, sure.alias("sure"))
@@ -207,7 +228,8 @@ class CoTrained:
 
     @staticmethod
     def _fit(rows: list[list[np.ndarray]], labels: list[list[np.ndarray]]) -> list[Logistic]:
-        return [Logistic(np.concatenate(r), np.concatenate(t), hashed=first) for r, t, first in zip(rows, labels, (PLAIN, None))]
+        kinds = ({"hashed": PLAIN}, {"widen": one_hot})
+        return [Logistic(np.concatenate(r), np.concatenate(t), **kind) for r, t, kind in zip(rows, labels, kinds)]
 
     def _logits(self, content: np.ndarray, metadata: np.ndarray) -> np.ndarray:
         return np.stack([self.models[0].logit(content), self.models[1].logit(metadata)], 1)
@@ -250,13 +272,13 @@ def train_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
 
     # Texts are read once; only their figures are joined and sorted.
     every = stored(docs.select(doc_id, text, lang, source, length).mapInArrow(figures, schema), "document-figures")
-    table = every.join(F.broadcast(chosen), doc_id).select(*VIEWS, order.alias("order"), "_label").toPandas()
-    table = table.sort_values("order", kind="stable")
-    y = table["_label"].to_numpy(float)
+    table = every.join(F.broadcast(chosen), doc_id).select(*VIEWS, order.alias("order"), "_label").toArrow()
+    at = np.argsort(table["order"].to_numpy(), kind="stable")
+    y = table["_label"].to_numpy()[at]
     if len(set(y)) < 2:
         return None
     unlabelled = Unlabelled(every.join(known, doc_id, "left_anti").select(*VIEWS, order.alias("order")))
-    return CoTrained(*(np.array(table[c].tolist()) for c in VIEWS), y, unlabelled)
+    return CoTrained(*(as_rows(table[c])[at] for c in VIEWS), y, unlabelled)
 
 
 def score_quality(docs: DataFrame, model: CoTrained | None, text: str = "text", lang: str = "lang",
