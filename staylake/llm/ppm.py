@@ -16,7 +16,8 @@ model gives it and what its own kind's model does, times that kind's share.
 Nothing of the model is sent to every task.  Texts are read once, in blocks of
 bounded size, each with its own lists of distinct words and of distinct bytes
 with their contexts; counts are summed over the corpus, and each block gets
-back only what its texts need.
+back only what its texts need.  Each table on the way is removed as soon as
+those made from it are written.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylake.llm.tables import corpus_table, stored
+from staylake.llm.tables import Steps, corpus_table
 
 #: Bytes of context.
 ORDER = 5
@@ -46,10 +47,10 @@ BLOCK_WORDS = 4_000_000
 #: Bytes with contexts are counted in parts of at least so many, to bound the memory for sorting them.
 PART = 2_000_000
 
-#: Contexts are dealt by their last two bytes to so many groups for each model.
+#: Contexts are dealt by their last two bytes to so many groups.
 GROUPS = 1024
 
-#: Kinds of text are hashed to so many models; the common model has the number after the last.
+#: Kinds of text are hashed to so many models.
 KINDS = 64
 
 #: Added to each count of the smoothed word-frequency baseline.
@@ -218,49 +219,59 @@ def score_texts(docs: DataFrame, trains: Column, kind: Column, doc_id: str = "do
 
     learn = F.coalesce(trains, F.lit(False))
     model = F.pmod(F.xxhash64(kind), F.lit(KINDS)).alias("model")
-    read_once = stored(docs.select(doc_id, text, learn.alias("trains"), model).mapInArrow(read, schema), "read-texts")
+    steps = Steps(docs.sparkSession)
+    read_once = steps.store(docs.select(doc_id, text, learn.alias("trains"), model).mapInArrow(read, schema), "read-texts")
 
     same = Window.partitionBy("word")
-    words = stored(read_once.where("word is not null").select(
+    words = steps.store(read_once.where("word is not null").select(
         "block", "word", "number", F.sum("count").over(same).alias("count"),
         (F.col("block") == F.min("block").over(same)).alias("first")), "word-counts")
     totals = words.where("first").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"),
                                       F.count_if(F.col("count") > 0).alias("distinct")).first()
 
     asked = read_once.where("gram is not null").select("block", "model", "gram", "count")
-    special = asked.groupBy("model", "gram").agg(F.sum("count").alias("count"))
-    common = asked.groupBy("gram").agg(F.sum("count").alias("count")).select(
-        F.lit(KINDS).cast("long").alias("model"), "gram", "count")
-    grams = stored(special.union(common), "gram-counts")
+    grams = steps.store(asked.groupBy("model", "gram").agg(F.sum("count").alias("count")), "gram-counts")
     # At most one row for each model and two bytes.
     after = grams.groupBy("model", F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("count").alias("n")).toPandas()
     pairs = {}
     for model, found in after.groupby("model"):
         pairs[model] = np.zeros(1 << 16)
         pairs[model][found["pair"].to_numpy()] = found["n"]
+    all_pairs = sum(pairs.values())
 
     def predict(group: pd.DataFrame) -> pd.DataFrame:
-        scores = gram_scores(group["gram"].to_numpy(), group["count"].to_numpy(), pairs[group["model"].iloc[0]].reshape(256, 256), order)
-        return group[["model", "gram"]].assign(score=scores)
+        gram, count, of_model = (group[c].to_numpy() for c in ("gram", "count", "model"))
+        distinct, which = np.unique(gram, return_inverse=True)
+        common = gram_scores(distinct, np.bincount(which, count), all_pairs.reshape(256, 256), order)[which]
+        special = np.zeros(len(gram))
+        for model in np.unique(of_model):
+            own = of_model == model
+            special[own] = gram_scores(gram[own], count[own], pairs[model].reshape(256, 256), order)
+        return group[["model", "gram"]].assign(common=common, special=special)
 
     last_bytes = F.pmod(F.xxhash64(F.shiftright("gram", 8).bitwiseAND(0xFFFF)), F.lit(GROUPS))
-    scores = stored(grams.groupBy("model", last_bytes).applyInPandas(predict, "model long, gram long, score double"),
-                    "gram-scores")
-
-    both = stored(scores.where(F.col("model") < KINDS).join(
-        scores.where(F.col("model") == KINDS).select("gram", F.col("score").alias("common")), "gram"), "both-scores")
+    scores = steps.store(grams.groupBy(last_bytes).applyInPandas(
+        predict, "model long, gram long, common float, special float"), "gram-scores")
+    steps.remove("gram-counts")
+    answers = steps.store(asked.join(scores, ["model", "gram"]).select("block", "gram", "common", "special"), "block-scores")
+    steps.remove("gram-scores")
+    documents = steps.store(read_once.where("numbers is not null").select("block", "model", "id", "trains", "numbers"),
+                            "read-documents")
+    steps.remove("read-texts")
+
+    nothing = F.lit(None)
     entries = words.select(
-        "block", "word", F.col("number").alias("key"), F.col("count").cast("double").alias("value"),
-        F.lit(None).cast("double").alias("special")
-    ).union(asked.join(both, ["model", "gram"]).select("block", F.lit(None), "gram", "common", "score"))
+        "block", "word", F.col("number").alias("key"), "count", nothing.cast("float").alias("common"),
+        nothing.cast("float").alias("special")
+    ).union(answers.select("block", nothing, "gram", nothing, "common", "special"))
     per_token = float(np.log10(totals.tokens + SMOOTHING * (totals.distinct + 1)))
 
     def score(documents: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         is_word = known["word"].notna()
         listed, grams = known[is_word].sort_values("key"), known[~is_word].sort_values("key")
         word, gram = listed["word"].tolist(), grams["key"].to_numpy()
-        common, special = grams["value"].to_numpy(), grams["special"].to_numpy()
-        count = listed["value"].to_numpy()
+        common, special = (grams[c].to_numpy(np.float64) for c in ("common", "special"))
+        count = listed["count"].to_numpy(np.float64)
         base = np.log10(count + SMOOTHING) - per_token
         rows = []
         for row in documents.itertuples():
@@ -274,7 +285,6 @@ def score_texts(docs: DataFrame, trains: Column, kind: Column, doc_id: str = "do
         T.StructField(doc_id, id_type), T.StructField("trains", T.BooleanType()),
         *(T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")),
         *(T.StructField(c, T.DoubleType()) for c in ("base_score", "common", "special"))])
-    documents = read_once.where("numbers is not null").select("block", "model", "id", "trains", "numbers")
     # One row for each kind at most; every kind counts as seen once more than it was.
     shares = documents.groupBy("model").agg((F.count_if("trains") + 1).alias("n"))
     shares = shares.select("model", F.log10(F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))

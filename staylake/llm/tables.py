@@ -22,8 +22,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     made it, and Spark plans joins on the written table's true size.  The
     shuffle files behind it are removed at once, since nothing reads them again.
     """
+    return _written(df, f"{new_run_dir(df.sparkSession, label)}/table")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path = f"{new_run_dir(spark, label)}/table"
     before = spark.conf.get(FREE_SHUFFLES)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
@@ -31,3 +34,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Steps:
+    """Written tables of one computation, each of which can go once those made from it are written."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders = {}
+
+    def store(self, df: DataFrame, label: str) -> DataFrame:
+        """Like :func:`stored`."""
+        folder = new_run_dir(self.spark, label)
+        table = _written(df, f"{folder}/table")
+        self.folders[label] = folder
+        return table
+
+    def remove(self, label: str) -> None:
+        """Remove a table that was stored here and that nothing reads any more."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folders.pop(label))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -107,6 +107,25 @@ def test_scores_match_a_brute_force_trie(spark):
     assert ppm.score_texts(table.where("doc_id < 0"), F.lit(True), F.lit(None)).count() == 0
 
 
+def test_scores_mix_the_common_model_with_that_of_a_text_s_kind(spark):
+    rows = [(0, "the cat sat", "en"), (1, "le chat dort", "fr"), (2, "the hat", "en"), (2, "the hat", "en"),
+            (3, "le hat", "fr"), (None, "that chat", None), (5, None, "fr"), (6, "sat " * 30_000, "en")]
+    table = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, lang string, gram int, block string")
+    trains = F.col("doc_id") < 3
+    found = {r.doc_id: r for r in ppm.score_texts(table.repartition(3), trains, F.col("lang"), order=3).collect()}
+    running = [b" ".join((t or "").encode().split() + [b""]) + b" " for _, t, _ in rows]
+    learnt = [i for i, r in enumerate(rows) if r[0] is not None and r[0] < 3]
+    common = brute_force_ppm(running, [running[i] for i in learnt], 3)
+    for kind in ("en", "fr", None):
+        own = [i for i in learnt if rows[i][2] == kind]
+        special = brute_force_ppm(running, [running[i] for i in own], 3)
+        share = np.log10((len(own) + 1) / (len(learnt) + 3))
+        for i, row in enumerate(rows):
+            if row[2] == kind:
+                expected = np.logaddexp(common[i] * np.log(10), (special[i] + share) * np.log(10)) / np.log(10) - np.log10(2)
+                assert np.isclose(found[row[0]].score, expected)
+
+
 def test_held_out_texts_score_better_than_by_word_frequency(spark, data_root):
     scores = ppm.document_scores(spark, str(data_root / "sf0.01")).where("held_out")
     total = scores.agg(F.sum("score").alias("ppm"), F.sum("base_score").alias("base")).first()
