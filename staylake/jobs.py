@@ -672,6 +672,14 @@ def price_change_response(spark, data_dir) -> DataFrame:
     return response(listing_version_history(spark, data_dir), reviews)
 
 
+def event_effect_interval(spark, data_dir) -> DataFrame:
+    """Difference in sentiment between full-moon days and others, with how sure it is, for all and per room type."""
+    from staylake.plans.event_effect import event_effect
+
+    s = default_selection(spark, data_dir)
+    return event_effect(s.reviews, s.layers.bronze_full_moon_dates)
+
+
 # -- feed and segment monitoring ---------------------------------------------------------
 
 def review_export_daily_quality(spark, data_dir) -> DataFrame:
