@@ -522,6 +522,13 @@ def append_review_exports_incremental(spark, data_dir, store=None) -> DataFrame:
     return stored_clean_reviews(load_review_exports(spark, data_dir, store))
 
 
+def newest_reviews_clustered(spark, data_dir, store=None) -> DataFrame:
+    """The ten newest loaded export reviews, from a table laid out by month of review."""
+    from staylake.plans.newest import newest_reviews
+
+    return newest_reviews(load_review_exports(spark, data_dir, store))
+
+
 def late_review_records(spark, data_dir) -> DataFrame:
     """Loaded export rows that arrived more than 30 days after their review date."""
     from staylake.operators.exports import late_records, stored_clean_reviews
@@ -662,6 +669,19 @@ def monthly_market_history(spark, data_dir) -> DataFrame:
     return market_history(listing_versions(raw.raw_listings, raw.listing_changes), raw.listing_changes)
 
 
+def asked_price_quartiles(spark, data_dir, store=None) -> DataFrame:
+    """Quartiles of the prices that hosts newly asked, per year and room type, from stored monthly sketches."""
+    from staylake.functions.columns import parse_money
+    from staylake.operators.changes import listing_versions
+    from staylake.plans.price_sketches import add_price_sketches, quartiles_by_year, stored_sketches
+
+    raw, store = RawTables(spark, data_dir), store or _run_store(spark, "price-sketches")
+    month = F.coalesce(F.year("valid_from") * 12 + F.month("valid_from") - 1, F.lit(0))
+    versions = listing_versions(raw.raw_listings, raw.listing_changes).where("room_type is not null")
+    add_price_sketches(store, versions.select(month.alias("load"), "room_type", parse_money("price").alias("price")))
+    return quartiles_by_year(stored_sketches(store))
+
+
 def price_change_response(spark, data_dir) -> DataFrame:
     """Reviews before and after each price change of a listing, beside those of the whole market."""
     from staylake.plans.market import price_change_response as response
