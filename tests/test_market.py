@@ -4,7 +4,8 @@ import datetime as dt
 import itertools
 
 from staylake.operators.groups import linked_groups
-from staylake.plans.market import demand_shifts, seasonal_volume
+from staylake.operators.changes import listing_versions
+from staylake.plans.market import demand_shifts, price_change_response, seasonal_volume
 from staylake.plans.relistings import relisted_homes
 from staylake.streaming.complaints import complaint_episodes
 
@@ -38,6 +39,31 @@ def test_listing_that_takes_off_is_found_and_market_growth_is_not(spark):
     assert found[1].strength < found[2].strength and found[1].share_ratio < 1
 
 
+def test_price_changes_count_days_around_them_without_repeating_a_change(spark):
+    day = lambda n: dt.date(2022, 3, 1) + dt.timedelta(n)
+    versions = spark.createDataFrame(
+        [(i, v, c, p, dt.datetime.combine(since, dt.time(8)), until and dt.datetime.combine(until, dt.time(8))) for i, v, c, p, since, until in [
+            (1, 1, None, "$10.00", day(0), day(30)), (1, 2, 11, "$12.00", day(30), day(40)), (1, 3, 12, "$9.00", day(40), None),
+            (2, 1, None, "$5.00", day(0), day(30)), (2, 2, 21, "$6.00", day(30), None)]],
+        "id long, version_no int, change_id long, price string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    days = [(1, 1), (1, 2), (1, 29), (1, 30), (1, 31), (1, 31), (1, 58), (1, 59), (None, 31), (3, 2), (3, 100)]
+    found = price_change_response(versions, spark.createDataFrame([(i, day(n)) for i, n in days], "listing_id long, review_date date"))
+    near = lambda at, side, ids: sum(1 <= side * (n - at) <= 28 and i in ids for i, n in days)
+    assert {r.change_id: tuple(r)[5:] for r in found.collect()} == {
+        c: (near(at, -1, ids), near(at, 1, ids), near(at, -1, {1, 3, None}), near(at, 1, {1, 3, None}))
+        for c, at, ids in [(11, 30, {1}), (12, 40, {1}), (21, 30, {2})]}
+    # A change repeated for each day around it, in a join that Spark takes for small, would fill the memory.
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_version_history_broadcasts_no_months(spark):
+    # Spark takes these rows for small, as it does with well-compressed files.
+    listings = spark.range(5).selectExpr("id", "'a' name", "'b' room_type", "1 minimum_nights", "id host_id", "'$1' price",
+                                         "timestamp_ntz'2022-01-01 00:00:00' updated_at")
+    changes = listings.selectExpr("*", "id change_id", "'upsert' op")
+    assert "Broadcast" not in listing_versions(listings, changes)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_groups_of_long_chains_stars_and_loops(spark):
     chain = [(i, i + 1) for i in range(1, 200)]
     star = [(1000, i) for i in range(1001, 1300)] * 2
