@@ -27,6 +27,7 @@ from staylake.operators.relational import (
     event_window_days,
     filter_optional_in,
     filter_outlier_cap,
+    hashed_side,
     join_date_window,
     join_semi_selection,
     last_n_periods,
@@ -76,7 +77,7 @@ def selected_listings(
 
 def selected_reviews(fact_reviews: DataFrame, selected: DataFrame, room_types: Sequence[str] = ()) -> DataFrame:
     """Review facts of selected listings, each fact row once, filtered on their own room type too."""
-    keys = broadcast_if_small(selected.select("listing_id"))
+    keys = hashed_side(selected.select("listing_id"))
     return filter_optional_in(join_semi_selection(fact_reviews, keys, "listing_id"), "room_type", room_types)
 
 
@@ -84,7 +85,7 @@ def selected_event_reviews(
     full_moon_reviews: DataFrame, selected: DataFrame, room_types: Sequence[str] = ()
 ) -> DataFrame:
     """Event-review facts of selected listings, each event-review row once."""
-    keys = broadcast_if_small(selected.select("listing_id"))
+    keys = hashed_side(selected.select("listing_id"))
     return filter_optional_in(join_semi_selection(full_moon_reviews, keys, "listing_id"), "room_type", room_types)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions import columns as C
 from staylake.jobs import Selection
-from staylake.operators.relational import join_date_window
+from staylake.operators.relational import hashed_side, join_date_window
 from staylake.plans import layers as L
 from staylake.plans import quality as Q
 from staylake.plans import reports as R
@@ -24,6 +24,17 @@ def test_row_counts(gold):
     assert gold.full_moon_reviews.count() == 3
 
 
+def test_reviews_are_not_sorted_to_join_listings(spark, gold, monkeypatch):
+    monkeypatch.setattr("staylake.operators.relational.estimated_bytes", lambda df: 1 << 40)
+    selection = Selection(L.Layers.from_raw(*tables(spark)))
+    for reviews in (selection.reviews, selection.events):
+        plan = reviews._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Sort [listing_id" not in plan and "Sort [host_id" not in plan
+    assert selection.layers.fact_reviews.count() == 6
+    two = spark.createDataFrame([(1,), (1,), (2,)], "k int")
+    assert two.join(hashed_side(two.distinct(), max_bytes=-1), "k").count() == 3
+
+
 def test_dim_listings(gold):
     rows = {r.listing_id: r for r in gold.dim_listings.collect()}
     assert sorted(rows) == [10, 11, 12, 13, 16]
