@@ -64,8 +64,15 @@ def seed_load(spark: SparkSession, path: str, date_col: str = "full_moon_date")
     return csv_scan_strict(spark, path, f"{date_col} date")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a DataFrame as CSV in the format the readers above expect."""
+#: Records in one written file, at most.
+FILE_RECORDS = 500_000
+
+
+def write_csv(df: DataFrame, path: str, file_records: int = FILE_RECORDS) -> None:
+    """Write a DataFrame as CSV in the format the readers above expect.
+
+    One task reads a whole file, so no file gets more than ``file_records`` records.
+    """
     (
         df.write.option("header", True)
         .option("quote", '"')
@@ -77,6 +84,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("dateFormat", CSV_DATE_FORMAT)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
+        .option("maxRecordsPerFile", file_records)
         .mode("errorifexists")
         .csv(path)
     )

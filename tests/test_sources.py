@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from staylake.sources.csv import csv_scan_tolerant
+from staylake.sources.csv import csv_scan_strict, csv_scan_tolerant, write_csv
 from staylake.sources.ingest import ingest_sources, land_csv, load_event_calendar, table_row_counts
 from staylake.sources.store import TableStore
 
@@ -98,3 +98,11 @@ def test_row_counts_count_repeats(spark):
     df = spark.createDataFrame([(1,), (1,), (None,)], "x long")
     rows = table_row_counts({"a": df, "b": df.limit(1)}).collect()
     assert {r.table_name: r.row_count for r in rows} == {"a": 3, "b": 1}
+
+
+def test_large_tables_are_written_to_several_csv_files(spark, tmp):
+    rows = spark.range(0, 1_100_000, 1, 1).selectExpr("id", "if(id % 7 = 0, 'two\\nlines, \"quoted\"', null) text")
+    write_csv(rows, f"{tmp}/rows")
+    assert len(list((tmp / "rows").glob("*.csv"))) == 3
+    back = csv_scan_strict(spark, f"{tmp}/rows", "id long, text string")
+    assert back.exceptAll(rows).count() == 0 and back.count() == 1_100_000
