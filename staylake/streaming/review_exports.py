@@ -12,6 +12,7 @@ it grows and keeps per-day and per-event state in Spark's state store.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +31,32 @@ CLEAN_SCHEMA = (
     "review_text string, sentiment string, record_key binary, sentiment_score int"
 )
 
+#: Batches that a backlog of files is taken in with, at most.
+BACKLOG_BATCHES = 4
+
+
+def landed_files(spark: SparkSession, landing_dir: str) -> int:
+    """Number of export files in a folder, or in those that a pattern names."""
+    try:
+        return len(spark.read.schema(RAW_SCHEMAS["review_exports"]).parquet(landing_dir).inputFiles())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+
 
 def ingest_export_stream(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
                          files_per_batch: int = 10) -> DataFrame:
-    """Consume every export file in ``landing_dir`` (oldest first) into the store; returns the clean table."""
+    """Consume every export file in ``landing_dir`` (oldest first) into the store; returns the clean table.
+
+    A batch takes ``files_per_batch`` files, or more where very many have
+    landed: each batch looks up what is stored already, so the number of
+    batches must not grow with the number of files.
+    """
+    share = -(-landed_files(spark, landing_dir) // BACKLOG_BATCHES)
     source = (
         spark.readStream.schema(RAW_SCHEMAS["review_exports"])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", max(files_per_batch, share))
         .parquet(landing_dir)
     )
     query = (

@@ -18,6 +18,7 @@ from staylake.operators.exports import (
 from staylake.operators.record_index import index_loaded_records, months_with_matches, not_yet_loaded
 from staylake.sources.raw import RawTables
 from staylake.sources.store import TableStore
+from staylake.streaming import review_exports
 from staylake.streaming.review_exports import ingest_export_stream, run_daily_counts_stream
 
 HEADER = "listing_id,date,reviewer_name,comments,sentiment"
@@ -111,6 +112,20 @@ def test_stream_with_restart_equals_batch(spark):
     assert sorted(counts.collect()) == sorted(daily_review_counts(streamed).collect())
 
 
+def test_backlog_takes_few_batches(spark, tmp_path, monkeypatch):
+    """However many files wait, the number of batches is bounded (the records are made up)."""
+    monkeypatch.setattr(review_exports, "BACKLOG_BATCHES", 2)
+    exports = _exports(spark, {f"exports/2022-01-{d:02d}/r-0000.csv": [f"{d},2022-01-01,Ann,text,positive"]
+                               for d in range(1, 7)})
+    exports.repartitionByRange(6, "export_file").write.parquet(f"{tmp_path}/landing")
+    assert review_exports.landed_files(spark, f"{tmp_path}/landing") == 6
+    assert review_exports.landed_files(spark, f"{tmp_path}/nothing/*") == 0
+    store = TableStore(spark, f"{tmp_path}/tables")
+    clean = ingest_export_stream(spark, f"{tmp_path}/landing", store, f"{tmp_path}/cp", files_per_batch=1)
+    assert clean.count() == 6
+    assert sorted(f.name for f in (tmp_path / "cp/commits").iterdir() if f.name.isdigit()) == ["0", "1"]
+
+
 def test_daily_quality_accounts_for_every_record(spark):
     from staylake.operators.exports import export_quality_by_day
 
