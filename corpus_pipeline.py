@@ -19,13 +19,13 @@ from staylake.llm.content_dedup import exact_duplicates
 from staylake.llm.packing import pack_documents
 from staylake.llm.quality import MIN_QUALITY, score_quality, train_quality
 from staylake.llm.simhash import near_duplicates
-from staylake.llm.tables import corpus_table, stored
+from staylake.llm.tables import SMALL, corpus_table, stored
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs``, stored with a number for each row, and the name of that column."""
     row = max(docs.columns, key=len) + "_"  # longer than any name there is
-    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents", SMALL), row
 
 
 def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
