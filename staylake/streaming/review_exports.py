@@ -1,7 +1,7 @@
 """Review export files as a stream.
 
-Files land in a folder (one Parquet file of ``export_file, record_no,
-record`` rows per export file).  The ingest stream hands each micro-batch of
+Files land in a folder (Parquet files of ``export_file, record_no,
+record`` rows, each of one or several whole export files).  The ingest stream hands each micro-batch of
 whole files to :func:`append_review_exports`, which is idempotent, so a batch
 replayed after a crash adds nothing; the stream's checkpoint records which
 files were consumed, so a restart resumes after the last committed batch.
