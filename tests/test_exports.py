@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from staylake.functions.columns import normalize_label, parse_money
 from staylake.functions.records import parse_long_strict, unquote
 from staylake.operators.exports import (
+    CLEAN_TABLE,
     LOADED_FILES_TABLE,
     QUARANTINE_TABLE,
     append_review_exports,
     classify_records,
+    clean_export_reviews,
     daily_review_counts,
+    first_occurrences,
     late_records,
     stored_clean_reviews,
 )
@@ -173,3 +176,14 @@ def test_small_batch_looks_only_into_months_that_may_match(spark, sf0001):
     append_review_exports(exports.where("record_no % 5 = 0"), store)
     append_review_exports(exports, store)
     assert store.read("clean_reviews").count() == before
+
+
+def test_filters_are_asked_with_repeated_keys(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    row = "{i},2022-0{i}-02,Ann,made-up text,neutral"
+    file = lambda n, months: _exports(spark, {f"exports/2022-07-0{n}/reviews-0000.csv": [row.format(i=i) for i in months]})
+    append_review_exports(file(1, [1, 2, 3]), store)
+    batch = clean_export_reviews(classify_records(file(2, [2, 2, 4, 4])))
+    new = not_yet_loaded(first_occurrences(batch), store, CLEAN_TABLE, batch)
+    assert [r.listing_id for r in new.collect()] == [4]
+    assert months_with_matches(batch, store, CLEAN_TABLE) == [2022 * 12 + 1]
