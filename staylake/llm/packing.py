@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylake.llm.bpe import codec, default_vocabulary
-from staylake.llm.tables import SMALL, corpus_table, stored
+from staylake.llm.tables import corpus_table, stored
 
 #: Tokens per training sequence, the token that ends each document, and open sequences per partition.
 SEQUENCE_TOKENS = 2048
@@ -37,6 +37,9 @@ MERGED_FROM = 1 << 62
 
 TOKEN_BYTES = 4
 
+#: Zstandard level of the stored tokens; higher ones take more time and make them no smaller.
+TOKEN_LEVEL = 5
+
 #: A document's piece: its id, the piece's first token there, the tokens, and the document's token count.
 Piece = tuple[object, int, bytes, int]
 
@@ -140,7 +143,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", tex
         first = MERGED_FROM + TaskContext.get().partitionId() * SEQUENCES_PER_TASK
         yield from _batches(((True, s) for s in pour_pieces(pieces, size)), first, arrow)
 
-    packed = stored(docs.select(doc_id, text).mapInArrow(pack, schema), "packed", SMALL)
+    packed = stored(docs.select(doc_id, text).mapInArrow(pack, schema), "packed", TOKEN_LEVEL)
     merger = F.floor(F.col("sequence_id") / (SEQUENCES_PER_TASK * MERGED_PARTITIONS))
     left_open = packed.where("not closed").repartition(merger).sortWithinPartitions("sequence_id", "offset")
     return packed.where("closed").union(left_open.mapInArrow(merge, schema)).drop("closed")
