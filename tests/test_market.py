@@ -39,6 +39,13 @@ def test_listing_that_takes_off_is_found_and_market_growth_is_not(spark):
     assert found[1].strength < found[2].strength and found[1].share_ratio < 1
 
 
+def test_months_of_listings_are_sorted_once_to_find_shifts(spark):
+    reviews = spark.createDataFrame([(1, dt.date(2020, 1, 5)), (1, dt.date(2020, 2, 5))], "listing_id long, review_date date")
+    plan = demand_shifts(reviews)._jdf.queryExecution().executedPlan().toString()
+    # Each further sort holds a task's whole share of the months in memory once more.
+    assert plan.count("Sort [listing_id") == 1
+
+
 def test_price_changes_count_days_around_them_without_repeating_a_change(spark):
     day = lambda n: dt.date(2022, 3, 1) + dt.timedelta(n)
     versions = spark.createDataFrame(
